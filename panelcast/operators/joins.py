@@ -21,16 +21,37 @@ from panelcast.spec import PanelSpec
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    width = sum(f.dataType.defaultSize() for f in df.schema.fields) + 16
-    return rows * width
+def _fixed_width(dtype) -> int:
+    name = dtype.typeName()
+    if name in ("byte", "boolean"):
+        return 1
+    if name in ("short",):
+        return 2
+    if name in ("integer", "float", "date"):
+        return 4
+    return 8
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Rows times fixed widths, plus the actual length of every string and array."""
+    fixed, variable = 16, []
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        if name in ("string", "binary"):
+            variable.append(F.coalesce(F.length(f.name), F.lit(0)))
+        elif name in ("array", "map"):
+            variable.append(F.coalesce(F.size(f.name), F.lit(0)) * F.lit(8))
+        else:
+            fixed += _fixed_width(f.dataType)
+    total = sum(variable, F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total.cast("long")).alias("v")).first()
+    return int(row["n"]) * fixed + int(row["v"] or 0)
 
 
 def broadcast_if_small(small: DataFrame, budget_bytes: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
-    """Persist ``small``, count it, and mark it for broadcast if it fits the budget."""
+    """Persist ``small``, measure it, and mark it for broadcast if it fits the budget."""
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
-    if estimated_bytes(small, rows) <= budget_bytes:
+    if measured_bytes(small) <= budget_bytes:
         return F.broadcast(small)
     return small
 
