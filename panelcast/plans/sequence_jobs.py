@@ -247,3 +247,65 @@ def fallback_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback_cascade(
         hor, subs, stats.label_means_after_fill(clean, SPEC), stats.global_means(clean, SPEC)
     )
+
+
+def sequence_model(spark: SparkSession, data_dir: str):
+    """Fit the sequence model; returns (positioned rows, models, early-stop record,
+    target ranges)."""
+    from panelcast.models.sequence import fit_early_stopping
+
+    positioned, _, t_ranges, _ = positioned_sequence_rows(spark, data_dir)
+    models, stop = fit_early_stopping(training_samples(positioned), T)
+    return positioned, models, stop, t_ranges
+
+
+def fit_early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best round, rounds run and best validation MSE of the sequence model."""
+    _, _, stop, _ = sequence_model(spark, data_dir)
+    return spark.createDataFrame(
+        [(stop.best_round, stop.rounds_run, stop.best_valid_mse)],
+        "best_round int, rounds_run int, best_valid_mse double",
+    )
+
+
+def window_forecasts(positioned: DataFrame, models, t_ranges: DataFrame) -> DataFrame:
+    """One forecast per label from its latest window, in original target units."""
+    from panelcast.models.sequence import score_windows
+
+    windows = latest_windows(positioned, "scaled_vec")
+    scaled = score_windows(windows, models, T)
+    return encoding.minmax_inverse(scaled, t_ranges, T).select(LABEL, "last_date_key", *T)
+
+
+def score_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-step forecast per entity label from its latest seven-row window."""
+    positioned, models, _, t_ranges = sequence_model(spark, data_dir)
+    return window_forecasts(positioned, models, t_ranges)
+
+
+def forecast_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequence forecast of every horizon row, with mean fallbacks and bounds.
+
+    Labels without a seven-row window take the label mean after filling, else
+    the global mean; those labels and their row counts are written as a report
+    next to the headed CSV forecast.
+    """
+    from panelcast.functions.bounds import constrain_columns
+    from panelcast.operators.cleaning import require_columns
+    from panelcast.plans.forecast_jobs import deliver
+    from panelcast.session import new_output_dir
+
+    require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns)
+    require_columns(inputs.raw_horizon(spark, data_dir), SPEC.horizon_columns)
+    clean = inputs.cleaned_observations(spark, data_dir, SPEC)
+    hor = inputs.cleaned_horizon(spark, data_dir, SPEC)
+    positioned, models, _, t_ranges = sequence_model(spark, data_dir)
+    per_label = window_forecasts(positioned, models, t_ranges).drop("last_date_key")
+    rows = hor.select(SPEC.id_col, category_string(SPEC.entity).alias(LABEL))
+    by_id = joins.join_small(rows, per_label, [LABEL]).drop(LABEL)
+    filled = fallback_cascade(
+        hor, by_id, stats.label_means_after_fill(clean, SPEC), stats.global_means(clean, SPEC)
+    )
+    report_dir = new_output_dir(spark, "sequence-without-window")
+    entities_without_history(clean, hor).write.parquet(report_dir)
+    return deliver(spark, constrain_columns(filled, SPEC), "forecast-sequence")
