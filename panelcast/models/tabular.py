@@ -65,6 +65,23 @@ def prepare_tabular(train_clean: DataFrame, test_clean: DataFrame, spec: PanelSp
 EstimatorFor = Callable[[str], object]
 
 
+def fit_threads(spark, wanted: int) -> int:
+    """Concurrent fits the heap can hold.
+
+    A tree fit keeps its forest and split statistics on the driver, and in local
+    mode every running task also holds a split-statistics buffer of up to 256 MB,
+    so one fit is budgeted the larger of 2 GB and 256 MB per core.
+    """
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 1024 / 1024, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        gb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
+    except ValueError:
+        gb = 1.0
+    per_fit = max(2.0, 0.25 * spark.sparkContext.defaultParallelism)
+    return max(1, min(wanted, int(gb // per_fit)))
+
+
 def fit_per_target(
     train: DataFrame, estimator_for: EstimatorFor, targets: Sequence[str],
     features: str = FEATURES, threads: int | None = None,
@@ -76,7 +93,8 @@ def fit_per_target(
         est = est.setFeaturesCol(features).setLabelCol(target).setPredictionCol(f"__p_{target}")
         return target, est.fit(train)
 
-    with ThreadPoolExecutor(max_workers=threads or len(targets)) as pool:
+    workers = threads or fit_threads(train.sparkSession, len(targets))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         return dict(pool.map(fit, targets))
 
 
@@ -121,7 +139,7 @@ def feature_subsets(n_features: int, plan: presets.BaggingPlan) -> dict[tuple[in
 def forecast_bagging(
     train: DataFrame, test: DataFrame, spec: PanelSpec,
     plan: presets.BaggingPlan = presets.BaggingPlan(), n_features: int = len(TABULAR_FEATURES),
-    threads: int = 8,
+    threads: int | None = None,
 ) -> DataFrame:
     """Mean of unpruned trees, each on a bootstrap of rows and a subset of features.
 
@@ -143,7 +161,7 @@ def forecast_bagging(
         slicer = VectorSlicer(inputCol=FEATURES, outputCol=sliced, indices=list(subset))
         return job, slicer, forest.fit(slicer.transform(train))
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
+    with ThreadPoolExecutor(max_workers=threads or fit_threads(train.sparkSession, 8)) as pool:
         fitted = list(pool.map(fit, jobs))
     out = test
     sums = {t: F.lit(0.0) for t in spec.targets}

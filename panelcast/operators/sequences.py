@@ -102,6 +102,7 @@ def sliding_windows(
 
     Only rows with a full window (position > length) are returned.
     """
+    bucket_rows = max(bucket_rows, length)
     bucket = F.floor((F.col("position") - 1) / F.lit(bucket_rows)).cast("long")
     core = positioned.withColumns({"__bucket": bucket, "__core": F.lit(True)})
     tail = ((F.col("position") - 1) % F.lit(bucket_rows)) >= F.lit(bucket_rows - length)
