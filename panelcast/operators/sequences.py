@@ -34,10 +34,17 @@ SEQUENCE_FEATURES = (
 )
 
 
-def series_order(spec: PanelSpec) -> list[Column]:
+# Columns that break ties between rows of one series on the same date, ID and arrival,
+# so positions are repeatable.
+TIE_BREAKERS = ("kingdom", "Avg_Temperature", "Radiation", "Rain_Amount", "Wind_Speed",
+                "Wind_Direction", "remarks")
+
+
+def series_order(spec: PanelSpec, columns: Sequence[str] = ()) -> list[Column]:
     order = [F.col("DateKey").asc(), F.col(spec.id_col).asc_nulls_last()]
     if spec.arrival:
         order.append(F.col(spec.arrival).asc_nulls_first())
+    order += [F.col(c).asc_nulls_first() for c in TIE_BREAKERS if c in columns]
     return order
 
 
@@ -46,7 +53,8 @@ def order_series(df: DataFrame, spec: PanelSpec, partitions: int | None = None)
     keyed = df.withColumns(
         {LABEL: category_string(spec.entity), "DateKey": date_key(*spec.date_parts)}
     )
-    return rank_within_groups(keyed, [LABEL], series_order(spec), "position", partitions)
+    order = series_order(spec, df.columns)
+    return rank_within_groups(keyed, [LABEL], order, "position", partitions)
 
 
 def history_lengths(df: DataFrame, spec: PanelSpec, train_rows: int = 8, predict_rows: int = 7):

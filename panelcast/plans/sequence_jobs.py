@@ -29,15 +29,21 @@ from panelcast.spec import WEATHER
 SPEC = WEATHER
 T = SPEC.targets
 
-_SERIES_ORDER = "DateKey, ID NULLS LAST, received_at NULLS FIRST"
+_TIES = ("kingdom", "Avg_Temperature", "Radiation", "Rain_Amount", "Wind_Speed", "Wind_Direction",
+         "remarks")
+_SERIES_ORDER = "DateKey, ID NULLS LAST, received_at NULLS FIRST, " + ", ".join(
+    f"{c} NULLS FIRST" for c in _TIES
+)
+_SERIES_ORDER_DESC = "DateKey DESC, ID DESC NULLS FIRST, received_at DESC NULLS LAST, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _TIES
+)
 
 ORDER_SERIES_SQL = f"""WITH {CLEAN_OBS_CTE}
 SELECT ID, coalesce(kingdom, 'nan') AS kingdom_str,
        CAST(Year AS BIGINT) * 10000 + Month * 100 + Day AS DateKey,
        CAST(row_number() OVER (PARTITION BY coalesce(kingdom, 'nan')
-            ORDER BY CAST(Year AS BIGINT) * 10000 + Month * 100 + Day, ID NULLS LAST,
-                     received_at NULLS FIRST) AS BIGINT) AS position
-FROM clean_obs"""
+            ORDER BY {_SERIES_ORDER}) AS BIGINT) AS position
+FROM (SELECT *, CAST(Year AS BIGINT) * 10000 + Month * 100 + Day AS DateKey FROM clean_obs)"""
 
 FILTER_MIN_HISTORY_SQL = f"""WITH {CLEAN_OBS_CTE}
 SELECT coalesce(kingdom, 'nan') AS kingdom_str, count(*) AS rows, count(*) >= 8 AS trainable,
@@ -79,7 +85,7 @@ FROM samples, cutoff"""
 LATEST_WINDOW_SQL = f"""WITH {CLEAN_OBS_CTE}, {CLEAN_HOR_CTE}, {SEQUENCE_ROWS_CTE},
 ranked AS (
   SELECT coalesce(kingdom, 'nan') AS kingdom_str, DateKey, scaled_features,
-         row_number() OVER (PARTITION BY coalesce(kingdom, 'nan') ORDER BY DateKey DESC, ID DESC NULLS FIRST, received_at DESC NULLS LAST)
+         row_number() OVER (PARTITION BY coalesce(kingdom, 'nan') ORDER BY {_SERIES_ORDER_DESC})
            AS back
   FROM seq_rows
 )
