@@ -182,6 +182,19 @@ def clean_horizon(df: DataFrame, spec: PanelSpec) -> DataFrame:
     return truncate_to_int(drop_missing_dates(_parsed_dates(out, spec), parts), parts)
 
 
+def clean_values(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFrame:
+    """The ``cols`` of clean rows, without removing repeats.
+
+    Repeats do not change the *set* of values a clean table holds, and a row with
+    a valid date is never all-missing, so queries over distinct values (dates,
+    months, labels, earliest arrivals) can skip the all-column de-duplication
+    shuffle; only the date parts and ``cols`` are read from storage.
+    """
+    parts = list(spec.date_parts)
+    out = truncate_to_int(drop_missing_dates(_parsed_dates(df, spec), parts), parts)
+    return out.select(*cols)
+
+
 def cleaning_counts(df: DataFrame, spec: PanelSpec, table: str, with_kelvin: bool) -> DataFrame:
     """Rows kept after each cleaning stage of one table, from two aggregations."""
     parts = list(spec.date_parts)

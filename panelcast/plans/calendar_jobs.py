@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import calendar as cal
 from panelcast.functions.labels import category_string
+from panelcast.operators import cleaning as C
 from panelcast.plans import inputs
 from panelcast.plans.cleaning_jobs import CLEAN_HOR_CTE, CLEAN_OBS_CTE
 from panelcast.spec import WEATHER
@@ -59,19 +60,24 @@ CATEGORY_STRING_SQL = f"""WITH {CLEAN_OBS_CTE}
 SELECT DISTINCT kingdom, coalesce(kingdom, 'nan') AS kingdom_str FROM clean_obs"""
 
 
+def _observed(spark: SparkSession, data_dir: str, cols) -> DataFrame:
+    """Distinct values of ``cols`` over clean observations (no repeat removal needed)."""
+    raw = C.require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns)
+    return C.clean_values(raw, SPEC, cols).distinct()
+
+
 def _ymd(df: DataFrame) -> DataFrame:
     return df.select(SPEC.year, SPEC.month, SPEC.day)
 
 
 def date_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sortable integer key of every distinct observed date."""
-    dates = _ymd(inputs.cleaned_observations(spark, data_dir, SPEC)).distinct()
+    dates = _observed(spark, data_dir, SPEC.date_parts)
     return dates.withColumn("DateKey", cal.date_key(*SPEC.date_parts))
 
 
 def _month_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = inputs.cleaned_observations(spark, data_dir, SPEC)
-    return clean.select(SPEC.month, SPEC.day).distinct()
+    return _observed(spark, data_dir, [SPEC.month, SPEC.day])
 
 
 def approx_day_of_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def approx_day_of_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season number of every observed month."""
-    months = inputs.cleaned_observations(spark, data_dir, SPEC).select(SPEC.month).distinct()
+    months = _observed(spark, data_dir, [SPEC.month])
     return months.withColumn("Season", cal.season(SPEC.month))
 
 
@@ -99,7 +105,7 @@ def month_day_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``DateKey mod 7`` of every observed date key."""
-    keys = inputs.cleaned_observations(spark, data_dir, SPEC).select(
+    keys = _observed(spark, data_dir, SPEC.date_parts).select(
         cal.date_key(*SPEC.date_parts).alias("DateKey")
     ).distinct()
     return keys.withColumn("DayOfWeek", cal.pseudo_weekday("DateKey"))
@@ -139,12 +145,13 @@ def calendar_frame(dates: DataFrame) -> DataFrame:
 
 def calendar_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every distinct date in cleaned observations or horizon."""
-    obs = _ymd(inputs.cleaned_observations(spark, data_dir, SPEC))
-    hor = _ymd(inputs.cleaned_horizon(spark, data_dir, SPEC))
+    obs = _observed(spark, data_dir, SPEC.date_parts)
+    raw_hor = C.require_columns(inputs.raw_horizon(spark, data_dir), SPEC.horizon_columns)
+    hor = C.clean_values(raw_hor, SPEC, SPEC.date_parts)
     return calendar_frame(obs.unionByName(hor).distinct())
 
 
 def category_string_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct observed entity value and the text label encoders use for it."""
-    ents = inputs.cleaned_observations(spark, data_dir, SPEC).select(SPEC.entity).distinct()
+    ents = _observed(spark, data_dir, [SPEC.entity])
     return ents.withColumn("kingdom_str", category_string(SPEC.entity))

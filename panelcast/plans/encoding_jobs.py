@@ -100,30 +100,42 @@ def _clean(spark, data_dir):
     return inputs.cleaned_observations(spark, data_dir, SPEC)
 
 
+def _observed(spark, data_dir, cols):
+    """Clean observation values without repeat removal, for distinct-value queries."""
+    from panelcast.operators.cleaning import clean_values, require_columns
+
+    raw = require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns)
+    return clean_values(raw, SPEC, cols)
+
+
 def _horizon(spark, data_dir):
     return inputs.cleaned_horizon(spark, data_dir, SPEC)
 
 
 def encode_sorted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code table of training labels in code-point order."""
-    return encoding.encode_sorted(_clean(spark, data_dir), SPEC)
+    return encoding.encode_sorted(_observed(spark, data_dir, [SPEC.entity]), SPEC)
 
 
 def encode_first_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Horizon rows coded by the order labels first arrived in training; unseen -1."""
-    codes = encoding.encode_first_seen(_clean(spark, data_dir), SPEC)
+    codes = encoding.encode_first_seen(_observed(spark, data_dir, [SPEC.entity, SPEC.arrival]), SPEC)
     hor = _horizon(spark, data_dir).select(SPEC.id_col, SPEC.entity)
     return encoding.apply_codes(hor, codes, SPEC).select(SPEC.id_col, LABEL, "code")
 
 
 def encode_shared_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted codes fitted on training and horizon labels together."""
-    return encoding.encode_shared(_clean(spark, data_dir), _horizon(spark, data_dir), SPEC)
+    return encoding.encode_shared(
+        _observed(spark, data_dir, [SPEC.entity]), _horizon(spark, data_dir), SPEC
+    )
 
 
 def distinct_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label of training and horizon, with where it occurs."""
-    o = encoding.labels(_clean(spark, data_dir), SPEC).withColumn("__o", F.lit(True))
+    o = encoding.labels(_observed(spark, data_dir, [SPEC.entity]), SPEC).withColumn(
+        "__o", F.lit(True)
+    )
     h = encoding.labels(_horizon(spark, data_dir), SPEC).withColumn("__h", F.lit(True))
     both = o.join(h, LABEL, "full")
     return both.select(
@@ -135,7 +147,7 @@ def distinct_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_horizon_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Horizon labels never seen in training, with their horizon row counts."""
-    seen = encoding.labels(_clean(spark, data_dir), SPEC)
+    seen = encoding.labels(_observed(spark, data_dir, [SPEC.entity]), SPEC)
     hor = _horizon(spark, data_dir).select(category_string(SPEC.entity).alias(LABEL))
     counts = hor.groupBy(LABEL).agg(F.count(F.lit(1)).alias("horizon_rows"))
     return counts.join(seen, LABEL, "left_anti")
