@@ -161,6 +161,17 @@ def _parsed_dates(df: DataFrame, spec: PanelSpec) -> DataFrame:
     return coerce_numeric(df, spec.date_parts)
 
 
+def typed_dates(df: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Parse, check and truncate the date parts in one filter and one projection.
+
+    A parsed part lies strictly between -2^31 - 1 and 2^31 only when it is present,
+    finite and truncates into an int, so one range test per part replaces the
+    separate missing, infinity and range checks.
+    """
+    parts = list(spec.date_parts)
+    return truncate_to_int(_parsed_dates(df, spec), parts)
+
+
 def clean_observations(df: DataFrame, spec: PanelSpec) -> DataFrame:
     """Raw observations to typed training rows (see the module docstring).
 
@@ -168,18 +179,14 @@ def clean_observations(df: DataFrame, spec: PanelSpec) -> DataFrame:
     stored.  No range check is made, so month 13 or 30 February survive.
     """
     require_columns(df, spec.observation_columns, "observations")
-    parts = list(spec.date_parts)
-    out = drop_empty_rows(drop_duplicate_rows(df))
-    out = truncate_to_int(drop_missing_dates(_parsed_dates(out, spec), parts), parts)
+    out = typed_dates(drop_empty_rows(drop_duplicate_rows(df)), spec)
     return normalize_units(out, spec)
 
 
 def clean_horizon(df: DataFrame, spec: PanelSpec) -> DataFrame:
     """Raw horizon to typed rows to forecast, by the same stages without targets."""
     require_columns(df, spec.horizon_columns, "horizon")
-    parts = list(spec.date_parts)
-    out = drop_empty_rows(drop_duplicate_rows(df))
-    return truncate_to_int(drop_missing_dates(_parsed_dates(out, spec), parts), parts)
+    return typed_dates(drop_empty_rows(drop_duplicate_rows(df)), spec)
 
 
 def clean_values(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFrame:
@@ -190,9 +197,7 @@ def clean_values(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFra
     months, labels, earliest arrivals) can skip the all-column de-duplication
     shuffle; only the date parts and ``cols`` are read from storage.
     """
-    parts = list(spec.date_parts)
-    out = truncate_to_int(drop_missing_dates(_parsed_dates(df, spec), parts), parts)
-    return out.select(*cols)
+    return typed_dates(df, spec).select(*cols)
 
 
 def cleaning_counts(df: DataFrame, spec: PanelSpec, table: str, with_kelvin: bool) -> DataFrame:
