@@ -14,7 +14,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "12g").config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g").config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
