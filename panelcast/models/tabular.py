@@ -156,7 +156,7 @@ def forecast_bagging(
             numTrees=count, maxDepth=30, minInstancesPerNode=1, featureSubsetStrategy="all",
             subsamplingRate=plan.row_fraction, bootstrap=True, maxBins=presets.MAX_BINS,
             seed=plan.seed, featuresCol=sliced, labelCol=target,
-            predictionCol=f"__p_{target}_{sliced}",
+            predictionCol=f"__p_{target}_{sliced}", **presets.TREE_OPTIONS,
         )
         slicer = VectorSlicer(inputCol=FEATURES, outputCol=sliced, indices=list(subset))
         return job, slicer, forest.fit(slicer.transform(train))

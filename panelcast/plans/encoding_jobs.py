@@ -9,7 +9,6 @@ from panelcast.functions.calendar import approx_day_of_year, date_key, season
 from panelcast.functions.labels import category_string
 from panelcast.operators import encoding, stats
 from panelcast.operators.encoding import LABEL
-from panelcast.operators.joins import join_small
 from panelcast.operators.sequences import (
     SEQUENCE_FEATURES,
     add_sequence_features,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import filling, joins, stats
 from panelcast.operators.folds import assign_folds, out_of_fold_means

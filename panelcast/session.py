@@ -8,7 +8,6 @@ gets a private temporary folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,12 +45,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
