@@ -234,3 +234,33 @@ def validation_mse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = encoding.minmax_ranges(filled, T)
     subs = inputs.submissions(spark, data_dir).filter(F.col("model") == "sequence")
     return metrics.scaled_mse(subs, inputs.actuals(spark, data_dir), ranges, SPEC)
+
+
+MODEL_SKILL_SQL = f"""WITH {CLEAN_OBS_CTE}, {CLEAN_HOR_CTE}, {ENTITY_MEAN_FORECAST_CTE},
+bounded AS ({CONSTRAINED_SUBMISSIONS_SELECT}),
+model_scores AS (
+  WITH {_score_sql("bounded", "model")}
+),
+base AS (
+  WITH {_score_sql("entity_mean_forecast")}
+)
+SELECT m.model, m.target, m.smape, b.smape AS baseline_smape,
+       CASE WHEN b.smape > 0 THEN 1 - m.smape / b.smape END AS skill
+FROM model_scores m JOIN base b ON m.target = b.target"""
+
+
+def model_skill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's bounded-forecast sMAPE next to the entity-mean baseline's, per target.
+
+    ``skill`` is ``1 - smape / baseline_smape``: positive when the model beats the
+    fallback forecast every model must improve on, null when the baseline is perfect.
+    """
+    actual = inputs.actuals(spark, data_dir)
+    models = metrics.smape_by_target(constrained_submissions(spark, data_dir), actual, SPEC,
+                                     ["model"])
+    baseline = metrics.smape_by_target(
+        entity_mean_forecast(_clean(spark, data_dir), _horizon(spark, data_dir)), actual, SPEC
+    ).select("target", F.col("smape").alias("baseline_smape"))
+    out = models.join(F.broadcast(baseline), "target")  # one row per target and "mean"
+    skill = F.when(F.col("baseline_smape") > 0, 1 - F.col("smape") / F.col("baseline_smape"))
+    return out.select("model", "target", "smape", "baseline_smape", skill.alias("skill"))
