@@ -160,10 +160,14 @@ def forecast_entity_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the entity-mean forecast as one headed CSV output and read it back."""
+    """Write the entity-mean forecast as one headed CSV output and read it back.
+
+    The output is one folder whose part files each start with the header, so the
+    write stays parallel; reading the folder back yields every forecast row once.
+    """
     fc = entity_mean_forecast(_clean(spark, data_dir), _horizon(spark, data_dir))
     path = new_output_dir(spark, "forecast")
-    write_forecast(fc.coalesce(1), path, SPEC)
+    write_forecast(fc, path, SPEC)
     return read_forecast(spark, path, SPEC)
 
 
