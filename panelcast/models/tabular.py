@@ -40,11 +40,25 @@ def tabular_features(df: DataFrame, codes: DataFrame, spec: PanelSpec) -> DataFr
     )
 
 
+# Training rows per partition below which partitions are merged: every boosting
+# round and tree level is a Spark job, and tiny tasks only add scheduling delay.
+ROWS_PER_PARTITION = 50_000
+
+
 def stable_training_frame(df: DataFrame, spec: PanelSpec, partitions: int | None = None):
-    """Hash-partition by ID, sort each partition totally, and checkpoint."""
+    """Hash-partition by ID, sort each partition totally, and checkpoint.
+
+    Without an explicit partition count, a small frame is then merged into
+    fewer partitions (order kept), so concurrent fits keep every core busy.
+    """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    order = [F.col(c).asc_nulls_first() for c in df.columns if c != FEATURES]
-    return cut_lineage(df.repartition(n, spec.id_col).sortWithinPartitions(*order))
+    order = [F.col(c).asc_nulls_first() for c in df.columns if not c.startswith("features")]
+    frozen = cut_lineage(df.repartition(n, spec.id_col).sortWithinPartitions(*order))
+    if partitions is None:
+        wanted = max(1, min(n, -(-frozen.count() // ROWS_PER_PARTITION)))
+        if wanted < n:
+            frozen = frozen.coalesce(wanted)
+    return frozen
 
 
 def prepare_tabular(train_clean: DataFrame, test_clean: DataFrame, spec: PanelSpec,
