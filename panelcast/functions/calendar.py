@@ -26,8 +26,12 @@ def date_key(year: Column | str, month: Column | str, day: Column | str) -> Colu
 
 
 def approx_day_of_year(month: Column | str, day: Column | str) -> Column:
-    """Thirty-day-month day of year, ``(month - 1) * 30 + day``."""
-    return ((_col(month) - F.lit(1)) * F.lit(30) + _col(day)).cast("int")
+    """Thirty-day-month day of year, ``(month - 1) * 30 + day``.
+
+    Computed in 64 bits; a result beyond the int range (absurd month values) is null.
+    """
+    m, d = _col(month).cast("long"), _col(day).cast("long")
+    return ((m - F.lit(1)) * F.lit(30) + d).try_cast("int")
 
 
 def season(month: Column | str) -> Column:
@@ -36,8 +40,9 @@ def season(month: Column | str) -> Column:
 
 
 def month_day_key(month: Column | str, day: Column | str) -> Column:
-    """Month-day combination key ``month*100 + day``."""
-    return (_col(month) * F.lit(100) + _col(day)).cast("int")
+    """Month-day combination key ``month*100 + day`` (null beyond the int range)."""
+    m, d = _col(month).cast("long"), _col(day).cast("long")
+    return (m * F.lit(100) + d).try_cast("int")
 
 
 def pseudo_weekday(key: Column | str) -> Column:
