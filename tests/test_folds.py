@@ -52,3 +52,14 @@ def test_out_of_fold_means_brute_force_and_leakage(spark):
                                      for k, f, v in rows], "k string, fold int, v double")
     again = out_of_fold_means(changed, ["k"], ["v"]).filter((F.col("k") == "a") & (F.col("fold") == 1))
     assert again.first().v_fold_mean == pytest.approx(2.0)
+
+
+def test_assign_folds_job(spark):
+    from panelcast.plans import statistics_jobs
+
+    out = statistics_jobs.assign_folds_job(spark, data_dir("odd"))
+    assert out.columns == ["ID", "kingdom", "fold"]
+    sizes = Counter(r.fold for r in out.collect())
+    assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
+    clean = inputs.cleaned_observations(spark, data_dir("odd"), WEATHER)
+    assert sum(sizes.values()) == clean.count()
