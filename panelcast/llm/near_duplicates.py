@@ -186,6 +186,25 @@ def mark_near_duplicates(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, similarity: float = 0.8,
+    doc_id: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """One row of each near-duplicate group, with the columns of ``docs``.
+
+    Rows without words all stay.  Of repeated rows one stays.
+    """
+    kept = mark_near_duplicates(docs, width, similarity, doc_id, text).where("kept")
+    repeated = kept.where("group is not null").groupBy("group").agg(F.count("*").alias("copies")).where("copies > 1")
+    # Only groups with several rows left have to bring their texts together.
+    known = join_small(kept, repeated, ["group"])
+    return (
+        known.where("copies is null")
+        .unionByName(known.where("copies > 1").dropDuplicates(["group"]))
+        .select(docs.columns)
+    )
+
+
 def near_duplicate_report(
     docs: DataFrame, width: int = 5, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
