@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import join_small
+from panelcast.llm.columns import join_small
+
 
 #: Fields between the URL and the length, by the version that an archive's first record states.
 FIELDS = {"1": ("ip", "date", "mime"), "2": ("ip", "date", "mime", "result", "checksum", "location", "offset", "filename")}

@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators import joins
 from panelcast.session import new_output_dir
 
+#: Largest table, in measured bytes, that is sent to every executor.
+BROADCAST_BYTES = 8_000_000
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 BLANKS = "\t\n\x0b\x0c\r "
@@ -80,3 +84,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a table that is mostly small: broadcast if measured so, else shuffled."""
+    return joins.join_small(big, small, on, how, budget_bytes=BROADCAST_BYTES)

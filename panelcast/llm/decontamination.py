@@ -13,8 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import let, plain_words, saved, text_key, whole_text
-from panelcast.operators.joins import broadcast_if_small, join_small
+from panelcast.llm.columns import join_small, let, plain_words, saved, text_key, whole_text
 
 SPAN = 13
 GRAM = 6
@@ -122,7 +121,7 @@ def find_contamination(
             .groupBy(F.col("text_key").alias("__key"))
             .agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
         )
-        hits = keyed.join(broadcast_if_small(found), "__key", "left").withColumns({
+        hits = join_small(keyed, found, ["__key"]).withColumns({
             "n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "items": F.coalesce("items", none),
         })
     return hits.withColumn(

@@ -8,6 +8,7 @@ similarity of 0.8 a pair has no common key with a probability of 3 in a million.
 
 Within a key, documents are compared with one pivot at a time, and only as long as they
 belong to different groups, so thousands of near copies don't become millions of pairs.
+Copies with too many words of their own to be similar to anything are left out first.
 Every link is confirmed on the whole sets.
 """
 
@@ -18,17 +19,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import saved, text_key, whole_text
+from panelcast.llm.columns import join_small, saved, text_key, whole_text
 from panelcast.llm.components import components
 from panelcast.llm.shingles import (
     WordHashes, chunk_keys, grouped, signatures, text_shingles,
 )
-from panelcast.operators.joins import broadcast_if_small, join_small
 
 SLOTS, CHUNK = 72, 6
+#: With no more pairs than this for each row of the keys, the rest is compared at once.
+FEW_PAIRS = 50
 
 
 def _marked(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -74,21 +76,64 @@ def _shingled(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _alike(common: Column, size: Column, other: Column, similarity: float) -> Column:
+    """Whether sets of these sizes with so much in common are similar enough."""
+    return common * 100 >= (size + other - common) * round(similarity * 100)
+
+
 def _linked(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    sides = [
-        broadcast_if_small(shingles.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_set")))
-        for c in "ab"
-    ]
+    a, b = [shingles.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab"]
     common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
     return (
-        pairs.join(sides[0], "a").join(sides[1], "b")
-        .where(common * 100 >= union * round(similarity * 100))
+        pairs.join(a, "a").join(b, "b")
+        .where(_alike(common, F.size("a_set"), F.size("b_set"), similarity))
         .select("a", "b")
     )
 
 
+def _possible_members(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Add ``common``, the shingles that another candidate has too, and drop hopeless sets.
+
+    A copy with many words of its own can't be similar enough to anything in its key.
+    """
+    own = (
+        shingles.select("set_key", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.first("set_key").alias("set_key"))
+        .where("n = 1").groupBy("set_key").agg(F.count("*").alias("own"))
+    )
+    known = members.join(own, "set_key", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+    least = members.groupBy("key").agg(F.min("size").alias("least"))
+    return known.join(least, "key").where(
+        _alike(F.col("common"), F.col("size"), F.greatest("common", "least"), similarity)
+    ).select("key", "set_key", "size", "common")
+
+
+def _next_pairs(members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs to compare now, and the members that need another round, if any do.
+
+    Only sets of different groups are paired.  If few such pairs are left, these are all of
+    them; else they are those of one pivot per key, which has then met everything there.
+    """
+    sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    keys = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside")).where("n * n > inside")
+    row = keys.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
+    open_members = members.join(keys.select("key"), "key", "left_semi")
+    last = (row["pairs"] or 0) <= FEW_PAIRS * (row["rows"] or 0)
+    if last:
+        others = open_members
+    else:
+        others = open_members.groupBy("key").agg(
+            F.min(F.struct("set_key", "root", "size", "common")).alias("pivot")).select("key", "pivot.*")
+    a = others.select("key", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "root", "size", "common")])
+    met = open_members.join(a, "key").where(F.col("a_set_key") < F.col("set_key"))
+    pairs = met.where(
+        (F.col("a_root") != F.col("root"))
+        & _alike(F.least("common", "a_common"), F.col("size"), F.col("a_size"), similarity)
+    ).select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct()
+    return pairs, None if last else met.select("key", "set_key", "size", "common")
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, similarity: float = 0.8,
     doc_id: str = "doc_id", text: str = "text",
@@ -115,48 +160,33 @@ def near_duplicate_groups(
     ), "sets")
     rows = sets.select("set_key", "size", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = saved(join_small(rows, shared, ["key"], "left_semi"), "members")
+    members = saved(rows.join(shared, "key", "left_semi"), "members")
 
-    wanted = join_small(
-        sets.select("set_key", "text_key"), members.select("set_key").distinct(), ["set_key"], "left_semi"
-    )
+    wanted = sets.join(members.select("set_key").distinct(), "set_key", "left_semi").select("set_key", "text_key")
     once = join_small(content.select("text_key", "text"), wanted.select("text_key"), ["text_key"], "left_semi")
     shingles = saved(
         once.mapInArrow(_shingled(width), "text_key binary, shingles array<bigint>")
         .groupBy("text_key").agg(F.first("shingles").alias("shingles"))
         .join(wanted, "text_key").select("set_key", "shingles"), "shingles",
     )
-
+    members = saved(_possible_members(members, shingles, similarity), "members")
     links, roots = None, None
     while True:
-        # The pivot of a key is its first set; once compared with all others, it leaves.
-        labelled = members if roots is None else join_small(members, roots, ["set_key"])
-        root = F.col("set_key") if roots is None else F.coalesce("root", "set_key")
-        labelled = labelled.withColumn("root", root)
-        pivots = labelled.groupBy("key").agg(
-            F.min(F.struct("set_key", "root", "size")).alias("pivot"),
-            (F.min("root") != F.max("root")).alias("open"),
-        ).where("open").drop("open")
-        members = saved(
-            join_small(labelled, pivots, ["key"], "inner").where(F.col("set_key") != F.col("pivot.set_key")),
-            "members",
-        )
-        if members.isEmpty():
-            break
-        low, high = F.least("size", "pivot.size"), F.greatest("size", "pivot.size")
-        pairs = members.where(
-            (F.col("root") != F.col("pivot.root")) & (low * 100 >= high * round(similarity * 100))
-        ).select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
+        labelled = members.withColumn("root", F.col("set_key"))
+        if roots is not None:
+            labelled = members.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        pairs, members = _next_pairs(saved(labelled, "labelled"), similarity)
         found = saved(_linked(pairs, shingles, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        members = members.select("key", "set_key", "size")
         if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
             roots = components(links).select(F.col("node").alias("set_key"), "root")
+        if members is None:
+            break
 
     grouped_sets = sets.select("set_key", "doc_id")
     grouped_sets = (
         grouped_sets.withColumn("group", F.col("set_key")) if roots is None
-        else join_small(grouped_sets, roots, ["set_key"]).withColumn("group", F.coalesce("root", "set_key"))
+        else grouped_sets.join(roots, "set_key", "left").withColumn("group", F.coalesce("root", "set_key"))
     )
     first = grouped_sets.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = grouped_sets.select("set_key", "group").join(first, "group")

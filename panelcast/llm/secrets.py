@@ -16,8 +16,7 @@ from re import _parser as regex_syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import let, sums_before, text_key, whole_text
-from panelcast.operators.joins import join_small
+from panelcast.llm.columns import join_small, let, sums_before, text_key, whole_text
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import plain_words, saved, whole_text
+from panelcast.llm.columns import join_small, plain_words, saved, whole_text
 from panelcast.llm.shingles import PRIME, mixed
-from panelcast.operators.joins import join_small
 
 #: Counts are kept by hash in tables of this size, which bounds the model for any corpus.
 BUCKETS = 2**20
