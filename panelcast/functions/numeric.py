@@ -14,6 +14,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +27,13 @@ def parse_decimal_text(text: Column | str) -> Column:
     Guarding the cast with a pattern keeps forms Spark would otherwise accept
     (``1d``, ``Infinity``) out; an exponent past the double range gives infinity.
     """
-    t = F.trim(_col(text).cast("string"))
+    t = F.trim(_col(text).cast("string"), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_TEXT), t.cast("double"))
 
 
 def parse_integer_text(text: Column | str) -> Column:
     """Trimmed integer text to a 64-bit integer, anything else null."""
-    t = F.trim(_col(text).cast("string"))
+    t = F.trim(_col(text).cast("string"), F.lit(WHITE_SPACE))
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("long"))
 
 

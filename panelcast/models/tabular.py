@@ -161,15 +161,15 @@ def forecast_bagging(
     features, and forests are averaged weighted by their tree counts.
     """
     groups = sorted(feature_subsets(n_features, plan).items())
-    jobs = [(t, g, count) for t in spec.targets for g, count in groups]
+    jobs = [(t, g, count, plan.seed + i) for t in spec.targets for i, (g, count) in enumerate(groups)]
 
     def fit(job):
-        target, subset, count = job
+        target, subset, count, seed = job
         sliced = f"__f_{'_'.join(map(str, subset))}"
         forest = presets.RandomForestRegressor(
             numTrees=count, maxDepth=30, minInstancesPerNode=1, featureSubsetStrategy="all",
             subsamplingRate=plan.row_fraction, bootstrap=True, maxBins=presets.MAX_BINS,
-            seed=plan.seed, featuresCol=sliced, labelCol=target,
+            seed=seed, featuresCol=sliced, labelCol=target,
             predictionCol=f"__p_{target}_{sliced}", **presets.TREE_OPTIONS,
         )
         slicer = VectorSlicer(inputCol=FEATURES, outputCol=sliced, indices=list(subset))
@@ -179,7 +179,7 @@ def forecast_bagging(
         fitted = list(pool.map(fit, jobs))
     out = test
     sums = {t: F.lit(0.0) for t in spec.targets}
-    for (target, subset, count), slicer, model in fitted:
+    for (target, _, count, _), slicer, model in fitted:
         out = model.transform(slicer.transform(out)).drop(slicer.getOutputCol())
         sums[target] = sums[target] + F.lit(float(count)) * F.col(model.getPredictionCol())
     out = out.select(spec.id_col, *[(sums[t] / F.lit(float(plan.trees))).alias(t) for t in spec.targets])

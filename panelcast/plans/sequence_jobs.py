@@ -149,7 +149,9 @@ def positioned_sequence_rows(spark: SparkSession, data_dir: str):
 def order_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row numbered within its entity's time-ordered series."""
     clean = inputs.cleaned_observations(spark, data_dir, SPEC)
-    return order_series(clean, SPEC).select(SPEC.id_col, LABEL, "DateKey", "position")
+    return order_series(clean, SPEC).select(
+        SPEC.id_col, LABEL, "DateKey", F.col("position").cast("int").alias("position")
+    )
 
 
 def filter_min_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,12 +207,12 @@ def attach_season_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_target_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean row: its fold and each target's entity mean over the other folds."""
-    folded = assign_folds(_clean(spark, data_dir))
+    folded = assign_folds(_clean(spark, data_dir), labels=T)
     out = out_of_fold_means(folded, [SPEC.entity], T)
     return out.select(SPEC.id_col, SPEC.entity, "fold", *[f"{t}_fold_mean" for t in T])
 
 
 def assign_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row's shuffled cross-validation fold (0 to 4, sizes within one)."""
-    folded = assign_folds(_clean(spark, data_dir))
+    folded = assign_folds(_clean(spark, data_dir), labels=T)
     return folded.select(SPEC.id_col, SPEC.entity, "fold")

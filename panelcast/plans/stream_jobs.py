@@ -22,7 +22,9 @@ FROM clean_obs WHERE kingdom IS NOT NULL GROUP BY kingdom"""
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "observations")).schema
-    return S.read_observation_stream(spark, data_dir, schema, "observations.parquet")
+    # A stream's path must be a folder unless it is a pattern; this one matches either.
+    pattern = table_path(data_dir, "observations").replace(".parquet", ".parque[t]")
+    return S.read_observation_stream(spark, pattern, schema)
 
 
 def stream_clean_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,48 @@
 """Streaming cleaning and per-entity running means of arriving observations.
 
-Rows arrive in order of their ``received_at`` arrival time.  Repeated rows are
-removed with streaming deduplication on every column, bounded by a watermark on
-the arrival time: a copy that turns up after the watermark has passed its
-arrival time is dropped as late, which is right because its first copy arrived
-earlier.  The state store therefore only keeps the rows of the last
-``dedup_delay``.  Every other cleaning stage is a per-row filter or projection.
-
-Both jobs keep their progress in a checkpoint folder, so a stopped query
-restarts where it left off; the parquet file sink and per-epoch outputs make
-each micro-batch land exactly once.
+Rows arrive in any order.  Repeated rows are removed however far apart they arrive: a
+256-bit digest of each distinct row stays in a state store on disk, so the state grows
+with the distinct rows and no row is ever late.  Every other cleaning stage is a per-row
+filter or projection.
+
+Both jobs keep their progress in a checkpoint folder, so a stopped query restarts where
+it left off; the parquet file sink and per-epoch outputs make each micro-batch land
+exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators import cleaning as C
 from panelcast.spec import PanelSpec
 
-DEDUP_DELAY = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def row_digest(df: DataFrame) -> Column:
+    """Equal for rows that agree in every column; a null is not an empty text."""
+    parts = []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            value = value + 0.0  # -0.0 equals 0.0
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(*parts).cast("binary"), 256)
 
 
-def clean_stream(raw: DataFrame, spec: PanelSpec, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def clean_stream(raw: DataFrame, spec: PanelSpec) -> DataFrame:
     """The cleaning stages of ``clean_observations`` over a streaming frame."""
     C.require_columns(raw, spec.observation_columns, "observations")
     parts = list(spec.date_parts)
     out = C.missing_as_null(raw)
-    if spec.arrival:
-        out = out.withWatermark(spec.arrival, dedup_delay)
-    out = out.dropDuplicates()
+    out = out.withColumn("__digest", row_digest(out)).dropDuplicates(["__digest"]).drop("__digest")
     out = C.drop_empty_rows(out)
     out = C.truncate_to_int(C.drop_missing_dates(C.coerce_numeric(out, parts), parts), parts)
     return C.normalize_units(out, spec)
@@ -41,18 +52,26 @@ def read_observation_stream(
     spark: SparkSession,
     folder: str,
     schema,
-    file_pattern: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching a glob)."""
+    """Parquet files arriving in ``folder``, or the one file of that name."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
+def _started(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query whose state lies on disk, whatever the session's other queries use."""
+    conf = spark.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        conf.set(STATE_STORE, before)
+
+
 def start_clean_observations(
     raw: DataFrame, spec: PanelSpec, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -64,9 +83,7 @@ def start_clean_observations(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _started(raw.sparkSession, writer, available_now)
 
 
 def entity_means_stream(cleaned: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -83,12 +100,12 @@ def start_entity_means(
 ) -> StreamingQuery:
     """Maintain per-entity means; each epoch's full table lands in ``output/epoch=<id>``.
 
-    An epoch replayed after a restart finds its folder already written and skips
-    it, so no epoch is counted twice.
+    An epoch replayed after a restart is written again beside the earlier attempt, which
+    may have been cut short; readers take the last one.
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{output}/epoch={epoch_id}")
+        batch.write.parquet(f"{output}/epoch={epoch_id}/attempt={time.time_ns()}")
 
     writer = (
         entity_means_stream(clean_stream(raw, spec), spec)
@@ -96,13 +113,11 @@ def start_entity_means(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _started(raw.sparkSession, writer, available_now)
 
 
 def latest_epoch(spark: SparkSession, output: str) -> DataFrame:
     """The most recent complete per-entity table written by ``start_entity_means``."""
     all_epochs = spark.read.parquet(output)
-    last = all_epochs.agg(F.max("epoch").alias("epoch"))
-    return all_epochs.join(last, "epoch").drop("epoch")
+    last = all_epochs.agg(F.max(F.struct("epoch", "attempt")).alias("last")).select("last.*")
+    return all_epochs.join(last, ["epoch", "attempt"]).drop("epoch", "attempt")

@@ -63,3 +63,14 @@ def test_assign_folds_job(spark):
     assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
     clean = inputs.cleaned_observations(spark, data_dir("odd"), WEATHER)
     assert sum(sizes.values()) == clean.count()
+
+
+def test_a_label_does_not_move_its_row(spark):
+    # Made-up rows; only the label of row 3 changes.
+    rows = [(i, f"e{i % 3}", float(i)) for i in range(40)]
+    changed = [(i, e, 999.0 if i == 3 else v) for i, e, v in rows]
+    folds = [
+        {r.id: r.fold for r in assign_folds(spark.createDataFrame(x, "id int, e string, v double"), labels=["v"]).collect()}
+        for x in (rows, changed)
+    ]
+    assert folds[0] == folds[1]

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import clean_observations
+from panelcast.plans import stream_jobs
 from panelcast.spec import WEATHER
 from panelcast.streaming import observations as S
 from tests.support import data_dir
 
 
 def _arrivals(tmp_path, parts=4):
-    """The observation table cut, in stored (arrival) order, into several files."""
+    """The observation table cut into several files, with copies and late rows far apart."""
     table = pq.read_table(f"{data_dir('sf0.001')}/observations.parquet")
+    order = np.random.default_rng(3).permutation(table.num_rows)
+    table = table.take(pa.array(order))
     folder = tmp_path / "arrivals"
     folder.mkdir()
     step = -(-table.num_rows // parts)
@@ -83,3 +88,17 @@ def test_entity_means_stream_restart(spark, tmp_path):
     for r in want:
         assert got[r.kingdom].rows == r.rows
         assert got[r.kingdom].Rain_Amount_mean == pytest.approx(r.m)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_reads_a_file_or_a_folder(spark, tmp_path, parts):
+    table = pq.read_table(f"{data_dir('odd')}/observations.parquet")
+    path = tmp_path / "observations.parquet"
+    if parts == 1:
+        pq.write_table(table, str(path))
+    else:
+        path.mkdir()
+        for i in range(parts):
+            pq.write_table(table.take(pa.array(range(i, table.num_rows, parts))), str(path / f"part-{i}.parquet"))
+    streamed = stream_jobs.stream_clean_observations_job(spark, str(tmp_path))
+    assert _rows(streamed) == _rows(clean_observations(spark.read.parquet(str(path)), WEATHER))
