@@ -12,6 +12,7 @@ distributed MLlib job.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.bounds import constrain_columns
 from panelcast.functions.calendar import approx_day_of_year, season
 from panelcast.models import presets
-from panelcast.operators import encoding, stats
+from panelcast.operators import encoding, filling, joins, stats
 from panelcast.session import cut_lineage
 from panelcast.spec import PanelSpec
 
@@ -63,7 +64,10 @@ def stable_training_frame(df: DataFrame, spec: PanelSpec, partitions: int | None
 
 def prepare_tabular(train_clean: DataFrame, test_clean: DataFrame, spec: PanelSpec,
                     feature_cols: Sequence[str] = TABULAR_FEATURES):
-    """(training frame, horizon frame) with a ``features`` vector and filled labels."""
+    """(training frame, horizon frame) with a ``features`` vector and filled labels.
+
+    Entity means already attached to the horizon rows stay there.
+    """
     codes = encoding.encode_sorted(train_clean, spec)
     filled = stats.fill_mean(train_clean, spec)
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURES)
@@ -71,11 +75,45 @@ def prepare_tabular(train_clean: DataFrame, test_clean: DataFrame, spec: PanelSp
         spec.id_col, FEATURES, *spec.targets
     )
     test = assembler.transform(tabular_features(test_clean, codes, spec)).select(
-        spec.id_col, FEATURES
+        spec.id_col, FEATURES, *[f"{t}_mean" for t in spec.targets if f"{t}_mean" in test_clean.columns]
     )
     return stable_training_frame(train, spec), test
 
 
+def statistic_features(target: str) -> list[str]:
+    """The tabular features, then the entity's and the month-day's statistics of ``target``."""
+    return [*TABULAR_FEATURES, *[f"{target}_{s}" for s in (*stats.STAT_SUFFIXES, "monthday_mean")]]
+
+
+def prepare_with_statistics(train_clean: DataFrame, test_clean: DataFrame, spec: PanelSpec):
+    """As ``prepare_tabular``, with a vector ``features_{target}`` of ten values per target.
+
+    On horizon rows missing entity means and medians are the average of the other rows',
+    and missing month-day means are the whole history's.  What is still missing is 0.
+    """
+    codes = encoding.encode_sorted(train_clean, spec)
+    by_entity = stats.entity_stats(train_clean, spec)
+    by_day = stats.monthday_means(train_clean, spec)
+    day_means = [f"{t}_monthday_mean" for t in spec.targets]
+
+    def attached(df: DataFrame) -> DataFrame:
+        known = joins.attach_entity_stats(tabular_features(df, codes, spec), by_entity, spec)
+        return joins.attach_monthday_means(known, by_day, spec)
+
+    def assembled(df: DataFrame, *kept: str) -> DataFrame:
+        out = filling.fill_constant(df, [*stats.stat_columns(spec), *day_means])
+        for t in spec.targets:
+            out = VectorAssembler(inputCols=statistic_features(t), outputCol=f"{FEATURES}_{t}").transform(out)
+        return out.select(spec.id_col, *[f"{FEATURES}_{t}" for t in spec.targets], *kept)
+
+    test = filling.fill_stat_columns(attached(test_clean), stats.stat_columns(spec, ("mean", "median")))
+    overall = stats.global_means(train_clean, spec).select(
+        *[F.col(f"{t}_mean").alias(f"__all_{t}") for t in spec.targets])
+    test = filling.fill_from_history(test, overall, day_means, overall.columns)
+    train = assembled(attached(stats.fill_mean(train_clean, spec)), *spec.targets)
+    return stable_training_frame(train, spec), assembled(test)
+
+
 EstimatorFor = Callable[[str], object]
 
 
@@ -98,34 +136,56 @@ def fit_threads(spark, wanted: int) -> int:
 
 def fit_per_target(
     train: DataFrame, estimator_for: EstimatorFor, targets: Sequence[str],
-    features: str = FEATURES, threads: int | None = None,
-) -> dict[str, Model]:
-    """Fit one model per target, concurrently; ``estimator_for(target)`` builds each."""
+    features: str | dict[str, str] = FEATURES, threads: int | None = None, on_error: str = "raise",
+) -> dict[str, Model | None]:
+    """Fit one model per target, concurrently; ``estimator_for(target)`` builds each.
+
+    ``features`` names the vector column, or that of each target.  With ``on_error``
+    "entity_mean" a target whose fit fails has no model, and a warning tells why.
+    """
+    if on_error not in ("raise", "entity_mean"):
+        raise ValueError(f"on_error is 'raise' or 'entity_mean', not {on_error!r}")
 
     def fit(target: str):
-        est = estimator_for(target)
-        est = est.setFeaturesCol(features).setLabelCol(target).setPredictionCol(f"__p_{target}")
-        return target, est.fit(train)
+        column = features if isinstance(features, str) else features[target]
+        try:
+            est = estimator_for(target)
+            est = est.setFeaturesCol(column).setLabelCol(target).setPredictionCol(f"__p_{target}")
+            return target, est.fit(train)
+        except Exception as error:
+            if on_error == "raise":
+                raise
+            warnings.warn(f"no model for {target}, its forecast is the entity mean: {error}", stacklevel=2)
+            return target, None
 
     workers = threads or fit_threads(train.sparkSession, len(targets))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return dict(pool.map(fit, targets))
 
 
-def predict_per_target(models: dict[str, Model], test: DataFrame, targets: Sequence[str]):
-    """Chain every target model's ``transform``; each prediction lands in its target column."""
+def predict_per_target(models: dict[str, Model | None], test: DataFrame, targets: Sequence[str]):
+    """Chain every target model's ``transform``; each prediction lands in its target column.
+
+    A target without a model takes the entity mean that ``test`` carries.
+    """
     out = test
     for t in targets:
-        out = models[t].transform(out).withColumnRenamed(f"__p_{t}", t)
+        if models[t] is None:
+            out = out.withColumn(t, F.col(f"{t}_mean"))
+        else:
+            out = models[t].transform(out).withColumnRenamed(f"__p_{t}", t)
     return out
 
 
 def forecast_per_target(
     train: DataFrame, test: DataFrame, spec: PanelSpec, estimator_for: EstimatorFor,
-    features: str = FEATURES,
+    features: str | dict[str, str] = FEATURES, on_error: str = "raise",
 ) -> DataFrame:
-    """Fit ``estimator_for(target)`` per target across all entities, predict, bound."""
-    models = fit_per_target(train, estimator_for, spec.targets, features)
+    """Fit ``estimator_for(target)`` per target across all entities, predict, bound.
+
+    With ``on_error`` "entity_mean", ``test`` must carry the means of ``attach_entity_means``.
+    """
+    models = fit_per_target(train, estimator_for, spec.targets, features, on_error=on_error)
     out = predict_per_target(models, test, spec.targets)
     return constrain_columns(out.select(spec.id_col, *spec.targets), spec)
 

@@ -18,6 +18,7 @@ from panelcast.operators.ranking import global_rank
 from panelcast.spec import PanelSpec
 
 LABEL = "kingdom_str"
+MOST_NAMED = 100
 
 
 def labels(df: DataFrame, spec: PanelSpec, name: str = LABEL) -> DataFrame:
@@ -69,6 +70,21 @@ def apply_codes(
     return joined.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(unseen)).cast("int"))
 
 
+def apply_codes_strict(
+    df: DataFrame, codes: DataFrame, spec: PanelSpec, code_col: str = "code", name: str = LABEL,
+) -> DataFrame:
+    """As ``apply_codes``, but raises ValueError if a label of ``df`` has no code.
+
+    The message names the first ``MOST_NAMED`` of the unseen labels.
+    """
+    unseen = labels(df, spec, name).join(codes, name, "left_anti")
+    found = [row[name] for row in unseen.orderBy(name).limit(MOST_NAMED + 1).collect()]
+    if found:
+        more = ", ..." if len(found) > MOST_NAMED else ""
+        raise ValueError(f"labels without a code: {', '.join(map(repr, found[:MOST_NAMED]))}{more}")
+    return apply_codes(df, codes, spec, code_col, name=name)
+
+
 def minmax_ranges(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row holding ``{c}__min`` and ``{c}__max`` for every column."""
     aggs = []

@@ -77,6 +77,10 @@ FROM clean_hor
 WHERE coalesce(kingdom, 'nan') NOT IN (SELECT DISTINCT coalesce(kingdom, 'nan') FROM clean_obs)
 GROUP BY 1"""
 
+ENCODE_HORIZON_STRICT_SQL = f"""WITH {CLEAN_OBS_CTE}, {CLEAN_HOR_CTE}, {SORTED_CODES_CTE}
+SELECT h.ID, c.kingdom_str, c.code
+FROM clean_hor h JOIN sorted_codes c ON coalesce(h.kingdom, 'nan') = c.kingdom_str"""
+
 MINMAX_CTE = f"""{FILLED_OBS_CTE},
 ranges AS (SELECT {", ".join(f"min({t}) AS lo_{t}, max({t}) AS hi_{t}" for t in T)} FROM filled_obs),
 scaled_obs AS (
@@ -152,6 +156,17 @@ def unseen_horizon_entities_job(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.join(seen, LABEL, "left_anti")
 
 
+def encode_horizon_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training codes of the horizon rows whose kingdom the history knows.
+
+    Rows of other kingdoms are set aside first; the strict encoder would refuse them.
+    """
+    codes = encoding.encode_sorted(_observed(spark, data_dir, [SPEC.entity]), SPEC)
+    hor = _horizon(spark, data_dir).select(SPEC.id_col, SPEC.entity)
+    known = hor.join(codes, category_string(SPEC.entity) == codes[LABEL], "left_semi")
+    return encoding.apply_codes_strict(known, codes, SPEC).select(SPEC.id_col, LABEL, "code")
+
+
 def scaled_targets(spark: SparkSession, data_dir: str):
     """(scaled rows, fitted ranges, filled rows) of the training targets."""
     filled = stats.fill_mean(_clean(spark, data_dir), SPEC)

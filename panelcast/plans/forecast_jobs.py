@@ -8,16 +8,18 @@ CSV under the shared work folder; the written output is read back and returned.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models import presets
+from panelcast.models.baselines import attach_entity_means
 from panelcast.models.tabular import (
     forecast_bagging,
     forecast_per_target,
     prepare_tabular,
+    prepare_with_statistics,
     ridge_for,
 )
 from panelcast.operators import metrics
@@ -45,12 +47,17 @@ TREE_FAMILIES: dict[str, Callable[[str], object]] = {
 TABULAR_MODELS = ("forest", "boosted_compact", "boosted_deep", "gradient_boosting", "bagging")
 
 
-def tabular_inputs(spark: SparkSession, data_dir: str):
-    """Checked, cleaned and prepared (training, horizon) frames."""
+def clean_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Checked and cleaned (history, horizon) tables."""
     obs = require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns,
                           "observations")
     hor = require_columns(inputs.raw_horizon(spark, data_dir), SPEC.horizon_columns, "horizon")
-    return prepare_tabular(clean_observations(obs, SPEC), clean_horizon(hor, SPEC), SPEC)
+    return clean_observations(obs, SPEC), clean_horizon(hor, SPEC)
+
+
+def tabular_inputs(spark: SparkSession, data_dir: str):
+    """Checked, cleaned and prepared (training, horizon) frames."""
+    return prepare_tabular(*clean_inputs(spark, data_dir), SPEC)
 
 
 def model_forecast(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -123,10 +130,31 @@ def forecast_all_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("model", SPEC.id_col, *T)
 
 
-def forecast_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L2-penalised linear model per target (alpha 1) on the six unscaled features."""
-    train, test = tabular_inputs(spark, data_dir)
-    fc = forecast_per_target(train, test, SPEC, ridge_for(train, T, 1.0))
+def forecast_with_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random forest with each kingdom's and month-day's statistics as features too."""
+    train, test = prepare_with_statistics(*clean_inputs(spark, data_dir), SPEC)
+    fc = forecast_per_target(
+        train, test, SPEC, TREE_FAMILIES["forest"], {t: f"features_{t}" for t in T}
+    )
+    return deliver(spark, fc, "forecast-with-statistics")
+
+
+def forecast_ridge_job(
+    spark: SparkSession, data_dir: str, on_error: str = "raise", regressors: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """L2-penalised linear model per target (alpha 1) on the six unscaled features.
+
+    ``regressors`` replace the ridge of some targets.  With ``on_error`` "entity_mean" a
+    target whose fit fails gets each kingdom's mean instead of ending the job.
+    """
+    history, horizon = clean_inputs(spark, data_dir)
+    if on_error == "entity_mean":
+        horizon = attach_entity_means(history, horizon, SPEC)
+    train, test = prepare_tabular(history, horizon, SPEC)
+    ridge, own = ridge_for(train, T, 1.0), regressors or {}
+    fc = forecast_per_target(
+        train, test, SPEC, lambda t: own[t] if t in own else ridge(t), on_error=on_error
+    )
     return deliver(spark, fc, "forecast-ridge")
 
 

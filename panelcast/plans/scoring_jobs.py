@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.bounds import constrain_columns
+from panelcast.models.baselines import attach_entity_means
 from panelcast.operators import encoding, filling, joins, metrics, stats
 from panelcast.plans import inputs
 from panelcast.plans.bounds_jobs import CONSTRAINED_SUBMISSIONS_SELECT, constrained_submissions
@@ -142,11 +143,7 @@ def entity_mean_forecast(train: DataFrame, test: DataFrame) -> DataFrame:
     Entities absent from training take the average of the matched horizon rows'
     means; then the physical bounds are applied.
     """
-    means = train.filter(F.col(SPEC.entity).isNotNull()).groupBy(SPEC.entity).agg(
-        *[F.avg(t).alias(f"{t}_mean") for t in T]
-    )
-    rows = joins.join_small(test.select(SPEC.id_col, SPEC.entity), means, [SPEC.entity])
-    filled = filling.fill_stat_columns(rows, [f"{t}_mean" for t in T])
+    filled = attach_entity_means(train, test.select(SPEC.id_col, SPEC.entity), SPEC)
     out = filled.select(SPEC.id_col, *[F.col(f"{t}_mean").alias(t) for t in T])
     return constrain_columns(out, SPEC)
 

@@ -19,6 +19,16 @@ STREAM_ENTITY_MEANS_SQL = f"""WITH {CLEAN_OBS_CTE}
 SELECT kingdom, count(*) AS rows, {", ".join(f"avg({t}) AS {t}_mean" for t in T)}
 FROM clean_obs WHERE kingdom IS NOT NULL GROUP BY kingdom"""
 
+STREAM_LATE_ARRIVALS_SQL = f"""WITH {CLEAN_OBS_CTE},
+days AS (
+  SELECT CAST(received_at AS DATE) AS arrival_day,
+    CASE WHEN Year BETWEEN 1 AND 9999 AND Month BETWEEN 1 AND 12 AND Day BETWEEN 1 AND 31
+      THEN TRY_CAST(printf('%04d-%02d-%02d', Year, Month, Day) AS DATE) END AS day
+  FROM clean_obs WHERE received_at IS NOT NULL
+)
+SELECT arrival_day, count(*) AS arrived, count(*) FILTER (arrival_day - day > 7) AS late
+FROM days GROUP BY arrival_day"""
+
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "observations")).schema
@@ -45,3 +55,13 @@ def stream_entity_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return S.latest_epoch(spark, f"{base}/epochs")
+
+
+def stream_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, how many observations came in and how many were a week late."""
+    base = new_output_dir(spark, "stream-late")
+    query = S.start_late_arrivals(
+        _raw_stream(spark, data_dir), SPEC, f"{base}/epochs", f"{base}/checkpoint"
+    )
+    query.awaitTermination()
+    return S.latest_epoch(spark, f"{base}/epochs")

@@ -1,11 +1,11 @@
-"""Streaming cleaning and per-entity running means of arriving observations.
+"""Streaming cleaning and running aggregates of arriving observations.
 
 Rows arrive in any order.  Repeated rows are removed however far apart they arrive: a
 256-bit digest of each distinct row stays in a state store on disk, so the state grows
 with the distinct rows and no row is ever late.  Every other cleaning stage is a per-row
 filter or projection.
 
-Both jobs keep their progress in a checkpoint folder, so a stopped query restarts where
+All jobs keep their progress in a checkpoint folder, so a stopped query restarts where
 it left off; the parquet file sink and per-epoch outputs make each micro-batch land
 exactly once.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators import cleaning as C
+from panelcast.operators.panel import calendar_day
 from panelcast.spec import PanelSpec
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -95,10 +96,23 @@ def entity_means_stream(cleaned: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def start_entity_means(
-    raw: DataFrame, spec: PanelSpec, output: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Maintain per-entity means; each epoch's full table lands in ``output/epoch=<id>``.
+def late_arrivals_stream(cleaned: DataFrame, spec: PanelSpec, days: int = 7) -> DataFrame:
+    """Rows per UTC day of arrival, and how many came more than ``days`` after their date.
+
+    Rows without a real date are never late; rows without an arrival time don't count.
+    """
+    arrived = F.floor(F.unix_seconds(spec.arrival) / F.lit(86_400)).cast("int")
+    delay = F.date_diff("arrival_day", calendar_day(*spec.date_parts))
+    return (
+        cleaned.where(F.col(spec.arrival).isNotNull())
+        .withColumn("arrival_day", F.date_from_unix_date(arrived))
+        .groupBy("arrival_day")
+        .agg(F.count(F.lit(1)).alias("arrived"), F.count_if(delay > days).alias("late"))
+    )
+
+
+def _start_epochs(running: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Maintain a running aggregate; each epoch's full table lands in ``output/epoch=<id>``.
 
     An epoch replayed after a restart is written again beside the earlier attempt, which
     may have been cut short; readers take the last one.
@@ -108,16 +122,29 @@ def start_entity_means(
         batch.write.parquet(f"{output}/epoch={epoch_id}/attempt={time.time_ns()}")
 
     writer = (
-        entity_means_stream(clean_stream(raw, spec), spec)
-        .writeStream.outputMode("complete")
+        running.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
     )
-    return _started(raw.sparkSession, writer, available_now)
+    return _started(running.sparkSession, writer, available_now)
+
+
+def start_entity_means(
+    raw: DataFrame, spec: PanelSpec, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Maintain per-entity means, to be read with ``latest_epoch``."""
+    return _start_epochs(entity_means_stream(clean_stream(raw, spec), spec), output, checkpoint, available_now)
+
+
+def start_late_arrivals(
+    raw: DataFrame, spec: PanelSpec, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Maintain counts of late rows per day of arrival, to be read with ``latest_epoch``."""
+    return _start_epochs(late_arrivals_stream(clean_stream(raw, spec), spec), output, checkpoint, available_now)
 
 
 def latest_epoch(spark: SparkSession, output: str) -> DataFrame:
-    """The most recent complete per-entity table written by ``start_entity_means``."""
+    """The most recent complete table of a running aggregate."""
     all_epochs = spark.read.parquet(output)
     last = all_epochs.agg(F.max(F.struct("epoch", "attempt")).alias("last")).select("last.*")
     return all_epochs.join(last, ["epoch", "attempt"]).drop("epoch", "attempt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,8 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
