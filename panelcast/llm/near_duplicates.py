@@ -15,6 +15,7 @@ Every link is confirmed on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,7 +171,7 @@ def near_duplicate_groups(
         .join(wanted, "text_key").select("set_key", "shingles"), "shingles",
     )
     members = saved(_possible_members(members, shingles, similarity), "members")
-    links, roots = None, None
+    roots = None
     while True:
         labelled = members.withColumn("root", F.col("set_key"))
         if roots is not None:
@@ -178,7 +179,9 @@ def near_duplicate_groups(
         pairs, members = _next_pairs(saved(labelled, "labelled"), similarity)
         found = saved(_linked(pairs, shingles, similarity), "links")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
+            # Groups found so far count as links to their roots, which settles sooner.
+            known = [] if roots is None else [roots.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b"))]
+            links = reduce(DataFrame.unionByName, known, found)
             roots = components(links).select(F.col("node").alias("set_key"), "root")
         if members is None:
             break
