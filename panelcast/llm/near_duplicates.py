@@ -6,8 +6,9 @@ split into 12 chunks.  If two differ in at most 23 slots, some chunk differs in
 one, so keys that leave out each slot of a chunk in turn find all such pairs.  At a
 similarity of 0.8 a pair has no common key with a probability of 3 in a million.
 
-Within a key, documents are compared with one pivot at a time, and only as long as they
-belong to different groups, so thousands of near copies don't become millions of pairs.
+Within a key, documents are first compared with a pivot, which joins most of a group, so
+thousands of near copies don't become millions of pairs.  What they share with the pivot
+then tells which pairs of different groups can be similar at all.
 Copies with too many words of their own to be similar to anything are left out first.
 Every link is confirmed on the whole sets.
 """
@@ -31,7 +32,8 @@ from panelcast.llm.shingles import (
 
 SLOTS, CHUNK = 72, 6
 #: With no more pairs than this for each row of the keys, the rest is compared at once.
-FEW_PAIRS = 50
+#: Most of them are settled by the sizes of their parts alone.
+FEW_PAIRS = 1000
 
 
 def _marked(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -82,14 +84,12 @@ def _alike(common: Column, size: Column, other: Column, similarity: float) -> Co
     return common * 100 >= (size + other - common) * round(similarity * 100)
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their sizes and ``both``, the shingles in both whole sets."""
     a, b = [shingles.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab"]
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (
-        pairs.join(a, "a").join(b, "b")
-        .where(_alike(common, F.size("a_set"), F.size("b_set"), similarity))
-        .select("a", "b")
+    return pairs.join(b, "b").join(a, "a").select(
+        "a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
+        F.size(F.array_intersect("a_set", "b_set")).alias("both"),
     )
 
 
@@ -110,29 +110,77 @@ def _possible_members(members: DataFrame, shingles: DataFrame, similarity: float
     ).select("key", "set_key", "size", "common")
 
 
-def _next_pairs(members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
-    """Pairs to compare now, and the members that need another round, if any do.
+def _open_members(members: DataFrame) -> tuple[DataFrame, int, int]:
+    """Members of keys with several groups, how many there are, and their pairs across groups."""
+    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    keys = groups.groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside")
+    ).where("n * n > inside")
+    row = keys.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs")).first()
+    return members.join(keys.select("key"), "key", "left_semi"), row["rows"] or 0, row["pairs"] or 0
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Each key's other members beside its pivot.
+
+    The pivot has the smallest part of shingles to itself, which puts it in the middle of
+    its group, and resembles no earlier pivot if there is such a member.
+    """
+    own = (F.col("size") - F.col("common")) / F.col("size")
+    pivots = members.groupBy("key").agg(F.min(F.struct("met", own, "set_key")).alias("first"))
+    return members.join(pivots.select("key", F.col("first.set_key").alias("pivot")), "key").where("set_key <> pivot")
+
+
+def _remaining_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different groups within a key that can still be similar enough.
 
-    Only sets of different groups are paired.  If few such pairs are left, these are all of
-    them; else they are those of one pivot per key, which has then met everything there.
+    Two sets have no more in common than the smaller of their parts inside the pivot and
+    the smaller of their parts outside it.
     """
-    sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-    keys = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside")).where("n * n > inside")
-    row = keys.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
-    open_members = members.join(keys.select("key"), "key", "left_semi")
-    last = (row["pairs"] or 0) <= FEW_PAIRS * (row["rows"] or 0)
-    if last:
-        others = open_members
-    else:
-        others = open_members.groupBy("key").agg(
-            F.min(F.struct("set_key", "root", "size", "common")).alias("pivot")).select("key", "pivot.*")
-    a = others.select("key", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "root", "size", "common")])
-    met = open_members.join(a, "key").where(F.col("a_set_key") < F.col("set_key"))
-    pairs = met.where(
-        (F.col("a_root") != F.col("root"))
-        & _alike(F.least("common", "a_common"), F.col("size"), F.col("a_size"), similarity)
+    names = ("set_key", "root", "size", "common", "inside")
+    a = members.select("key", *[F.col(c).alias(f"a_{c}") for c in names])
+    most = F.least("inside", "a_inside") + F.least(
+        F.col("common") - F.col("inside"), F.col("a_common") - F.col("a_inside"))
+    return members.join(a, "key").where(
+        (F.col("a_set_key") < F.col("set_key")) & (F.col("a_root") != F.col("root"))
+        & _alike(most, F.col("size"), F.col("a_size"), similarity)
     ).select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct()
-    return pairs, None if last else met.select("key", "set_key", "size", "common")
+
+
+def _linked_groups(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame | None:
+    """(set_key, root) of the sets with links, or None without any.
+
+    Every round compares each key's members with one pivot.  Once that leaves few pairs, or
+    no longer halves them, the remaining ones are compared.
+    """
+    alike = _alike(F.col("both"), F.col("a_size"), F.col("b_size"), similarity)
+    members = members.withColumns({"met": F.lit(False), "inside": F.lit(0)})
+    roots, before = None, None
+    while True:
+        labelled = members.withColumn("root", F.col("set_key"))
+        if roots is not None:
+            labelled = members.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        members, rows, pairs = _open_members(saved(labelled, "labelled"))
+        if not pairs:
+            return roots
+        last = before is not None and (pairs <= FEW_PAIRS * rows or 2 * pairs > before)
+        before = pairs
+        if last:
+            wanted = _remaining_pairs(members, similarity)
+        else:
+            members = saved(_with_pivots(members.drop("root")), "pivots")
+            wanted = members.select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+        compared = saved(_compared(wanted, shingles), "compared")
+        links = compared.where(alike).select("a", "b")
+        if not links.isEmpty():
+            # Groups found so far count as links to their roots, which settles sooner.
+            known = [] if roots is None else [roots.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b"))]
+            roots = components(reduce(DataFrame.unionByName, known, links)).select(F.col("node").alias("set_key"), "root")
+        if last:
+            return roots
+        seen = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), F.col("both").alias("inside"), alike.alias("now"))
+        members = members.drop("inside").join(seen, ["pivot", "set_key"]).select(
+            "key", "set_key", "size", "common", "inside", (F.col("met") | F.col("now")).alias("met"))
 
 
 def near_duplicate_groups(
@@ -171,20 +219,7 @@ def near_duplicate_groups(
         .join(wanted, "text_key").select("set_key", "shingles"), "shingles",
     )
     members = saved(_possible_members(members, shingles, similarity), "members")
-    roots = None
-    while True:
-        labelled = members.withColumn("root", F.col("set_key"))
-        if roots is not None:
-            labelled = members.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-        pairs, members = _next_pairs(saved(labelled, "labelled"), similarity)
-        found = saved(_linked(pairs, shingles, similarity), "links")
-        if not found.isEmpty():
-            # Groups found so far count as links to their roots, which settles sooner.
-            known = [] if roots is None else [roots.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b"))]
-            links = reduce(DataFrame.unionByName, known, found)
-            roots = components(links).select(F.col("node").alias("set_key"), "root")
-        if members is None:
-            break
+    roots = _linked_groups(members, shingles, similarity)
 
     grouped_sets = sets.select("set_key", "doc_id")
     grouped_sets = (

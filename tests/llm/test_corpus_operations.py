@@ -29,6 +29,10 @@ def test_near_duplicates(spark, width):
     for i in range(100, 160):  # made-up copies with more and more changed words
         copy = [sentence(i * 1000 + k, 1) if rng.random() < (i - 100) / 400 else w for k, w in enumerate(base)]
         rows.append((i, " ".join(copy), "s"))
+    other = sentence(51, 120).split()
+    for i in range(200, 240):  # made-up mixtures, so texts far from the first share much with each other
+        cut = 3 * (i - 200)
+        rows.append((i, " ".join(other[:cut] + base[cut:]), "s"))
     sets = [shingles(text, width) for _, text, _ in rows]
     root = list(range(len(rows)))
 
