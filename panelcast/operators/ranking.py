@@ -28,8 +28,9 @@ def _sort_cols(cols: Sequence[Column | str]) -> list[Column]:
 
 def _tag(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
     order = _sort_cols(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a number, the session's shuffle partitions hold, merged where the data are small.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     tagged = ordered.withColumn(_MID, F.monotonically_increasing_id())
     # Freeze partition membership and ids so every later use sees the same order.
     tagged = cut_lineage(tagged)

@@ -48,13 +48,17 @@ def series_order(spec: PanelSpec, columns: Sequence[str] = ()) -> list[Column]:
     return order
 
 
-def order_series(df: DataFrame, spec: PanelSpec, partitions: int | None = None) -> DataFrame:
-    """Add ``kingdom_str``, ``DateKey`` and the 1-based ``position`` in its series."""
-    keyed = df.withColumns(
+def with_series_keys(df: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Add ``kingdom_str`` and ``DateKey``."""
+    return df.withColumns(
         {LABEL: category_string(spec.entity), "DateKey": date_key(*spec.date_parts)}
     )
+
+
+def order_series(df: DataFrame, spec: PanelSpec, partitions: int | None = None) -> DataFrame:
+    """Add ``kingdom_str``, ``DateKey`` and the 1-based ``position`` in its series."""
     order = series_order(spec, df.columns)
-    return rank_within_groups(keyed, [LABEL], order, "position", partitions)
+    return rank_within_groups(with_series_keys(df, spec), [LABEL], order, "position", partitions)
 
 
 def history_lengths(df: DataFrame, spec: PanelSpec, train_rows: int = 8, predict_rows: int = 7):
@@ -124,17 +128,30 @@ def sliding_windows(
     return out.filter(F.col("__core") & (F.col("position") > length)).drop("__bucket", "__core")
 
 
-def latest_windows(positioned: DataFrame, value_col: str, length: int = WINDOW_LENGTH) -> DataFrame:
-    """Per label with at least ``length`` rows: its last ``length`` values, oldest first."""
-    sizes = positioned.groupBy(LABEL).agg(F.count(F.lit(1)).alias("__n"))
-    sizes = sizes.filter(F.col("__n") >= length)
-    tail = join_small(positioned, sizes, [LABEL], "inner").filter(
-        F.col("position") > F.col("__n") - length
-    )
-    grouped = tail.groupBy(LABEL).agg(
-        F.sort_array(F.collect_list(F.struct("position", F.col(value_col).alias("v"), "DateKey")))
+def newest_first(spec: PanelSpec, columns: Sequence[str] = ()) -> list[Column]:
+    """The reverse of ``series_order``."""
+    order = [F.col("DateKey").desc(), F.col(spec.id_col).desc_nulls_first()]
+    if spec.arrival:
+        order.append(F.col(spec.arrival).desc_nulls_last())
+    return order + [F.col(c).desc_nulls_last() for c in TIE_BREAKERS if c in columns]
+
+
+def latest_rows(df: DataFrame, newest: Sequence[Column], length: int = WINDOW_LENGTH) -> DataFrame:
+    """Per label its last ``length`` rows, numbered backwards from 1 in ``back``.
+
+    Spark applies the limit before the shuffle too, so a long history costs no more
+    than ``length`` rows per label and task.
+    """
+    back = F.row_number().over(Window.partitionBy(LABEL).orderBy(*newest))
+    return df.withColumn("back", back).filter(F.col("back") <= length)
+
+
+def latest_windows(latest: DataFrame, value_col: str, length: int = WINDOW_LENGTH) -> DataFrame:
+    """Per label with ``length`` rows in ``latest_rows``: their values, oldest first."""
+    grouped = latest.groupBy(LABEL).agg(
+        F.sort_array(F.collect_list(F.struct("back", F.col(value_col).alias("v"), "DateKey")), asc=False)
         .alias("__rows")
-    )
+    ).filter(F.size("__rows") == length)
     return grouped.select(
         LABEL,
         F.transform("__rows", lambda r: r["v"]).alias("window"),

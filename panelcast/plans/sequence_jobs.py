@@ -13,11 +13,14 @@ from panelcast.operators.sequences import (
     SEQUENCE_FEATURES,
     feature_vector,
     history_lengths,
+    latest_rows,
     latest_windows,
+    newest_first,
     order_series,
     scale_sequence_features,
     sliding_windows,
     tail_split,
+    with_series_keys,
 )
 from panelcast.plans import inputs
 from panelcast.plans.cleaning_jobs import CLEAN_HOR_CTE, CLEAN_OBS_CTE
@@ -192,8 +195,10 @@ def tail_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last seven scaled feature rows, oldest first."""
-    positioned, _, _, _ = positioned_sequence_rows(spark, data_dir)
-    return latest_windows(positioned, "scaled_vec")
+    featured, f_ranges, _, _ = sequence_frame(spark, data_dir)
+    latest = latest_rows(with_series_keys(featured, SPEC), newest_first(SPEC, featured.columns))
+    scaled = scale_sequence_features(latest, f_ranges)
+    return latest_windows(scaled.withColumn("scaled_vec", feature_vector()), "scaled_vec")
 
 
 def entities_without_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +285,7 @@ def window_forecasts(positioned: DataFrame, models, t_ranges: DataFrame) -> Data
     """One forecast per label from its latest window, in original target units."""
     from panelcast.models.sequence import score_windows
 
-    windows = latest_windows(positioned, "scaled_vec")
+    windows = latest_windows(latest_rows(positioned, [F.col("position").desc()]), "scaled_vec")
     scaled = score_windows(windows, models, T)
     return encoding.minmax_inverse(scaled, t_ranges, T).select(LABEL, "last_date_key", *T)
 

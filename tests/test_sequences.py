@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.sequences import (
     history_lengths,
+    latest_rows,
     latest_windows,
+    newest_first,
     order_series,
     sliding_windows,
     tail_split,
@@ -37,7 +39,8 @@ def test_window_boundaries(spark):
         per.setdefault(r.kingdom_str, []).append(r)
         assert r.window == [float(d) for d in range(r.position - 7, r.position)]
     assert {k: len(v) for k, v in per.items()} == {"ten": 3, "eight": 1}
-    latest = {r.kingdom_str: r for r in latest_windows(positioned, "v").collect()}
+    rows = latest_rows(positioned, newest_first(WEATHER))
+    latest = {r.kingdom_str: r for r in latest_windows(rows, "v").collect()}
     assert set(latest) == {"ten", "eight", "seven"}
     assert latest["ten"].window == [float(d) for d in range(4, 11)]
     assert latest["eight"].window == [float(d) for d in range(2, 9)]
