@@ -231,7 +231,8 @@ def select_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_frame(spark: SparkSession, data_dir: str):
     """Clean training rows with raw and scaled sequence features and scaled targets."""
-    clean = _clean(spark, data_dir)
+    # Codes, means and ranges each read all clean rows.
+    clean = inputs.materialize(_clean(spark, data_dir), "clean-observations")
     codes = encoding.encode_shared(clean, _horizon(spark, data_dir), SPEC)
     filled = stats.fill_mean(clean, SPEC)
     t_ranges = encoding.minmax_ranges(filled, T)
