@@ -77,11 +77,12 @@ def shared_passages(docs: DataFrame, items: DataFrame, span: int, size: int) ->
 
 def passages_in(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, span: int) -> DataFrame:
     """Shared passages of all lengths of window: an item under ``span`` words is one window."""
+    # A repeated row would count each hit twice and so break its passages apart.
     items = saved(benchmark.select(
         text_key(whole_text(text)).alias("item_key"),
         F.col(item_id).cast("string").alias("item_id"),
         plain_words(whole_text(text)).alias("words"),
-    ).where(F.size("words") > 0), "benchmark-words")
+    ).where(F.size("words") > 0).dropDuplicates(["item_key", "item_id"]), "benchmark-words")
     window = F.least(F.size("words"), F.lit(span))
     content = docs.select(text_key(whole_text(text)).alias("text_key"), whole_text(text).alias("content"))
     found = None

@@ -103,7 +103,8 @@ def test_licenses(spark):
     assert labels[6] == ("mit", 1.0) and labels[3] == ("", 0.0)
 
 
-@pytest.mark.parametrize("items", [[], [(1, sentence(1, 400)[500:700]), (2, "ONE"), (10, "the the the"), (3, None), (None, "a b"), (4, "- !")]])
+@pytest.mark.parametrize("items", [[], [(1, sentence(1, 400)[500:700]), (2, "ONE"), (10, "the the the"), (3, None), (None, "a b"), (4, "- !")],
+                                   [(1, sentence(1, 400)[500:700])] * 2 + [(None, sentence(2, 60)[:150])] * 3])
 def test_benchmark_passages(spark, items):
     windows = defaultdict(set)
     for item, text in items:
