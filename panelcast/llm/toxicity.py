@@ -1,178 +1,128 @@
-"""Toxicity scores from two Kneser-Ney models of how words are spelled.
-
-One model learns the words of documents labelled toxic, the other those of ordinary ones,
-each as letters that follow four others.  Where a model has not seen an expression, both
-back off to the same counts of shorter contexts, so rare words speak for neither side.  A
-word's evidence is the difference of its log-likelihoods per letter; a document's
-evidence is that of its strongest words, which a logistic curve turns into a score.
+"""Toxicity scores from how much likelier words and word pairs are in toxic documents.
+
+Documents of both classes are counted for every word and every pair of neighbours.  Each
+class backs off to counts that both share: words to the classes' sizes, pairs to their
+second word, so rare expressions speak for neither side.  An expression's evidence is the
+difference of its log-likelihoods.  A document is judged by two means over all its words,
+which a logistic curve turns into a score: the plain one, and a power mean in which a few
+strong words still count in a long text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import join_small, plain_words, saved, whole_text
-from panelcast.llm.shingles import PRIME, mixed
+from panelcast.llm.columns import join_small, let, plain_words, saved, text_key, whole_text
+
+#: Documents that the shared counts stand for, when words and pairs back off to them.
+WORD_PRIOR, PAIR_PRIOR = 2.0, 10.0
+DISCOUNT = 1.0
+#: A pair whose evidence is nearer than this to its second word's adds nothing to it.
+NEWS = 1.0
+POWER = 2.0
+#: Most expressions that are sent to every executor; the others are found by a shuffle.
+COMMON = 100_000
+
 
-#: Counts are kept by hash in tables of this size, which bounds the model for any corpus.
-BUCKETS = 2**20
-CONTEXT, SHORT_CONTEXT = 4, 2
-DISCOUNT = 0.75
-LETTERS = 1000.0
-STRONGEST = 3
-MOST_CACHED = 1_000_000
-NOT_WORDS = str.maketrans(
-    {i: " " if not chr(i).isalnum() else chr(i).lower() for i in range(128)}
-)
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbours, each joined by a blank."""
+    return let(words, lambda w: F.array_distinct(F.transform(
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
+        lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)),
+    )))
 
 
-def letter_events(words: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Hashes of every letter with its contexts, and where each word's letters start.
+def looked_up(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """``rows`` with what ``known`` (``key``, n, ...) has on their keys; others are dropped.
 
-    A word's first letters follow a mark; a second mark ends it.
+    Keys of the highest n are broadcast, so that only rare ones are shuffled.
     """
-    text = "".join("\0" * CONTEXT + word + "\1" for word in words)
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    real = np.flatnonzero(codes != 0)
-
-    def hashed(first: int, last: int) -> np.ndarray:
-        value = np.full(len(real), first, np.uint64)
-        for back in range(first, last - 1, -1):
-            value = mixed(value * PRIME + codes[real - back])
-        return (value % np.uint64(BUCKETS)).astype(np.int64)
-
-    events = {
-        "full": hashed(CONTEXT, 0), "context": hashed(CONTEXT, 1),
-        "short": hashed(SHORT_CONTEXT, 0), "short_context": hashed(SHORT_CONTEXT, 1),
-    }
-    sizes = np.array([len(word) + 1 for word in words])
-    return events, np.cumsum(sizes) - sizes
-
-
-@dataclass(frozen=True)
-class SpellingModels:
-    """Tables by hash: class counts of letters in full contexts, and shared shorter ones."""
-
-    counts: np.ndarray
-    totals: np.ndarray
-    kinds: np.ndarray
-    short: np.ndarray
-    short_totals: np.ndarray
-    short_kinds: np.ndarray
-
-    @classmethod
-    def of(cls, full, context, short, short_context, toxic, ordinary) -> SpellingModels:
-        """From the distinct letters in context, at most one row per hash."""
-        table = lambda at, weights=None: np.bincount(at, weights, BUCKETS).astype(np.float32)
-        classes = (np.asarray(toxic), np.asarray(ordinary))
-        pairs = np.unique(np.stack([short_context, short]), axis=1)
-        return cls(
-            counts=np.stack([table(full, c) for c in classes]),
-            totals=np.stack([table(context, c) for c in classes]),
-            kinds=np.stack([table(context, c > 0) for c in classes]),
-            short=table(short), short_totals=table(short_context), short_kinds=table(pairs[0]),
-        )
-
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """Per word, how much likelier each letter is in toxic documents, as a logarithm."""
-        at, starts = letter_events(words)
-        seen = self.short_totals[at["short_context"]]
-        shared = np.where(
-            seen > 0,
-            (np.maximum(self.short[at["short"]] - DISCOUNT, 0)
-             + DISCOUNT * self.short_kinds[at["short_context"]] / LETTERS) / np.maximum(seen, 1),
-            1 / LETTERS,
-        )
-        shared = np.maximum(shared, 1e-6)
-        logs = []
-        for c in (0, 1):
-            total = self.totals[c][at["context"]]
-            own = np.maximum(self.counts[c][at["full"]] - DISCOUNT, 0)
-            rest = DISCOUNT * self.kinds[c][at["context"]] * shared
-            logs.append(np.log(np.where(total > 0, (own + rest) / np.maximum(total, 1), shared)))
-        sizes = np.diff(np.append(starts, len(logs[0])))
-        return np.add.reduceat(logs[0] - logs[1], starts) / sizes
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns words with their class counts into letters in context, added up per batch."""
-    for batch in batches:
-        words = batch["word"].to_pylist()
-        if not words:
-            continue
-        events, _ = letter_events(words)
-        sizes = [len(word) + 1 for word in words]
-        _, first, place = np.unique(events["full"], return_index=True, return_inverse=True)
-        rows = {name: pa.array(values[first]) for name, values in events.items()}
-        for name in ("toxic", "ordinary"):
-            weights = np.repeat(batch[name].to_numpy(), sizes)
-            rows[name] = pa.array(np.bincount(place, weights))
-        yield pa.RecordBatch.from_pydict(rows)
-
-
-def train_models(labelled: DataFrame) -> SpellingModels:
-    """Learn from every row of ``labelled`` (text, toxic); each word counts once a document."""
-    toxic = F.sum(F.when(F.col("toxic") == 1, 1.0).otherwise(0.0))
-    words = (
-        labelled.select("toxic", F.explode(F.array_distinct(plain_words(whole_text()))).alias("word"))
-        .groupBy("word").agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("ordinary"))
+    size = F.floor(F.log2("n"))
+    least, total = None, 0
+    for power, count in sorted(known.groupBy(size).count().collect(), reverse=True):
+        total += count
+        if total > COMMON:
+            break
+        least = power
+    if least is None:
+        return rows.join(known, key)
+    often = F.broadcast(known.where(size >= least))
+    found = rows.join(often, key)
+    if total <= COMMON:
+        return found
+    rest = rows.join(often.select(key), key, "left_anti")
+    return found.unionByName(rest.join(known.where(size < least), key))
+
+
+def log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
+def train_models(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Evidence of words and of pairs: (expression, n, evidence), from all of ``labelled``.
+
+    An expression counts once a document.  ``labelled`` (text, toxic) has both classes.
+    """
+    overall = labelled.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    toxic = F.sum(F.col("toxic").cast("double")).alias("toxic")
+
+    def counted(expressions: Column) -> DataFrame:
+        rows = labelled.select("toxic", F.explode(expressions).alias("expression"))
+        return rows.groupBy("expression").agg(F.count("*").alias("n"), toxic)
+
+    share = (F.col("toxic") + WORD_PRIOR * overall) / (F.col("n") + WORD_PRIOR)
+    prior = log_odds(F.lit(overall))
+    words = saved(counted(F.array_distinct(plain_words(whole_text()))).select(
+        "expression", "n", share.alias("share"), (log_odds(share) - prior).alias("evidence"),
+    ), "word-evidence")
+    # The discount takes all from a pair seen once: it says what its second word says.
+    left = lambda count: F.greatest(count - DISCOUNT, F.lit(0.0))
+    seen, rude = left(F.col("n") - F.col("toxic")) + left(F.col("toxic")), left(F.col("toxic"))
+    pairs = counted(word_pairs(plain_words(whole_text()))).where(seen > 0).select(
+        F.col("expression").alias("pair"), F.substring_index("expression", " ", -1).alias("expression"),
+        F.col("n").alias("pairs"), seen.alias("seen"), rude.alias("rude"),
+    )
+    pair_share = (F.col("rude") + PAIR_PRIOR * F.col("share")) / (F.col("seen") + PAIR_PRIOR)
+    found = looked_up(pairs, words, "expression").select(
+        F.col("pair").alias("expression"), F.col("pairs").alias("n"),
+        (log_odds(pair_share) - prior).alias("evidence"), F.col("evidence").alias("backoff"),
     )
-    kinds = ("context", "short", "short_context")
-    found = (
-        words.mapInArrow(
-            _counted, "full bigint, context bigint, short bigint, short_context bigint, toxic double, ordinary double")
-        .groupBy("full")
-        .agg(*[F.min(k).alias(k) for k in kinds], F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    news = found.where(F.abs(F.col("evidence") - F.col("backoff")) >= NEWS).drop("backoff")
+    return words.drop("share"), saved(news, "pair-evidence")
+
+
+def measured(docs: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """(key, evidence) for every distinct text of ``docs``; the evidence is a vector."""
+    words, pairs = models
+    read = docs.select(text_key(whole_text()).alias("key"), plain_words(whole_text()).alias("words"))
+    single = read.select("key", F.array_distinct("words").alias("words"))
+    size = F.greatest(F.size("words"), F.lit(1)).alias("size")
+    # Copies of a text add up under its key and are divided out again.
+    sums = [
+        looked_up(single.select("key", size, F.explode("words").alias("expression")), words, "expression"),
+        looked_up(
+            read.select("key", F.size(F.array_distinct("words")).alias("size"),
+                        F.explode(word_pairs(F.col("words"))).alias("expression")), pairs, "expression"),
+    ]
+    parts = [
+        part.groupBy("key").agg(
+            F.sum(F.col("evidence") / F.col("size")).alias("plain"),
+            F.sum((F.exp(POWER * F.col("evidence")) - 1) / F.col("size")).alias("strong"),
+        ).withColumn("copies", F.lit(0).cast("long"))
+        for part in sums
+    ]
+    nothing = F.lit(0.0)
+    copies = docs.groupBy(text_key(whole_text()).alias("key")).agg(
+        nothing.alias("plain"), nothing.alias("strong"), F.count("*").alias("copies"))
+    means = copies.unionByName(parts[0]).unionByName(parts[1]).groupBy("key").agg(
+        (F.sum("plain") / F.sum("copies")).alias("plain"),
+        F.log1p(F.greatest(F.sum("strong") / F.sum("copies"), F.lit(-0.999))).alias("strong"),
     )
-    # At most BUCKETS rows, whatever the corpus.
-    table = found.toArrow().to_pydict()
-    columns = {name: np.array(values, np.float64 if name in ("toxic", "ordinary") else np.int64)
-               for name, values in table.items()}
-    return SpellingModels.of(**columns)
-
-
-def _strongest(models) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replaces each text by the evidence of its strongest distinct words, strongest first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                texts = [set((t or "").translate(NOT_WORDS).split(" ")) for t in part["text"].to_pylist()]
-                new = list(set().union(*texts).difference(known, [""]))
-                if len(known) > MOST_CACHED:
-                    known, new = {}, list(set().union(*texts) - {""})
-                if new:
-                    known.update(zip(new, models.value.evidence(new).tolist()))
-                known[""] = 0.0
-                rows = [sorted(map(known.__getitem__, words), reverse=True)[:STRONGEST] for words in texts]
-                rows = [row + [0.0] * (STRONGEST - len(row)) for row in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [*[c for n, c in zip(part.schema.names, part.columns) if n != "text"],
-                     *[pa.array(c, pa.float64()) for c in zip(*rows)]],
-                    names=[n for n in part.schema.names if n != "text"] + [f"e{i}" for i in range(STRONGEST)],
-                )
-
-    return run
-
-
-def measured(docs: DataFrame, models: SpellingModels) -> DataFrame:
-    """``docs`` with ``evidence``, a vector, in place of ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    names = [f"e{i}" for i in range(STRONGEST)]
-    found = docs.mapInArrow(_strongest(shared), ", ".join(kept + [f"{n} double" for n in names]))
-    return VectorAssembler(inputCols=names, outputCol="evidence").transform(found).drop(*names)
+    return VectorAssembler(inputCols=["plain", "strong"], outputCol="evidence").transform(means).select("key", "evidence")
 
 
 def score_toxicity(
@@ -181,25 +131,26 @@ def score_toxicity(
     """(doc_id, score) per row of ``docs``: the probability that a reader finds it toxic.
 
     Learns from the rows of ``labels`` (doc_id, toxic) where ``learned``, a condition on
-    ``doc_id``, holds.  Four fifths of them, by hash, teach the spelling models, the rest the
-    curve.  An id with several labels is toxic if one says so; null labels don't count.
-    Null and empty texts have no evidence and get the curve's lowest common score.  Without
-    documents of both classes every score is 0.
+    ``doc_id``, holds.  Four fifths of them, by hash, teach the counts, the rest the curve.
+    An id with several labels is toxic if one says so; null labels don't count.  Null and
+    empty texts have no evidence for either side.  Without documents of both classes every
+    score is 0.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     truth = labels.where(learned & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = saved(join_small(texts, truth, ["doc_id"], "inner"), "labelled")
-    spelling = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
-    classes = labelled.groupBy(spelling.alias("part")).agg(F.count_distinct("toxic").alias("n"))
+    counts = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
+    classes = labelled.groupBy(counts.alias("part")).agg(F.count_distinct("toxic").alias("n"))
     if [row["n"] for row in classes.collect()] != [2, 2]:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
-    models = train_models(labelled.where(spelling))
-    checked = measured(labelled.where(~spelling), models)
+    models = train_models(labelled.where(counts))
+    found = saved(measured(texts, models), "evidence")
+    key = text_key(whole_text()).alias("key")
+    checked = labelled.where(~counts).select(key, "toxic").join(found, "key")
     curve = LogisticRegression(featuresCol="evidence", labelCol="toxic", regParam=0.001).fit(checked)
     curve = curve.setProbabilityCol("chances").setRawPredictionCol("").setPredictionCol("")
-    return curve.transform(measured(texts, models)).select(
-        "doc_id", vector_to_array("chances")[1].alias("score")
-    )
+    scores = curve.transform(found).select("key", vector_to_array("chances")[1].alias("score"))
+    return join_small(texts.select("doc_id", key), scores, ["key"], "inner").select("doc_id", "score")
 
 
 def toxicity_report(

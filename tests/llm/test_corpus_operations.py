@@ -154,6 +154,22 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in got if r.doc_id is not None)
 
 
+def test_toxic_pairs_of_ordinary_words(spark, monkeypatch):
+    # Made-up prose in which only two neighbours together are rude; most words are rare ones.
+    monkeypatch.setattr(toxicity, "COMMON", 20)
+    rows, labels = [], []
+    for i in range(600):
+        words = sentence(i, 60).split()
+        words[5:5] = ["grey", "goose"] if i % 4 == 0 else ["goose", "grey"]
+        rows.append((i, " ".join(words), "s"))
+        labels.append((i, int(i % 4 == 0)))
+    truth = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    got = toxicity.toxicity_report(frame(spark, rows + rows[:3]), truth).collect()
+    assert len(got) == len(rows) + 3
+    judged = [r.predicted == dict(labels)[r.doc_id] for r in got if r.held_out]
+    assert np.mean(judged) > 0.95
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
