@@ -71,6 +71,12 @@ def automaton(wording: str) -> str:
     return r"(?<=^|\x20)" + "".join(steps)
 
 
+def longest_run(wording: str) -> str:
+    """The longest run of words that every text with this wording holds."""
+    fixed = re.sub(r"<<any \d+>>", "<<>>", re.sub(r"<<optional>>.*?<<end>>", "<<>>", wording, flags=re.DOTALL))
+    return max((" ".join(WORD.findall(run.lower())) for run in fixed.split("<<>>")), key=len)
+
+
 def find_licenses(
     docs: DataFrame,
     templates: tuple[Template, ...] = TEMPLATES,
@@ -112,14 +118,13 @@ def find_licenses(
         F.when(hit["n"] > 0, F.array(F.lit(label))).otherwise(empty)
         for hit, label in zip(hits, phrases.values())
     ])
-    # Every template holds one of these words, so most texts skip the automata.
-    worth = line.rlike("licen|copyright|permission|redistribution")
-    quoted = F.when(worth, F.concat(*[
-        F.when(line.rlike(automaton(t.wording)), F.array(F.struct(
-            F.lit(t.label).alias("label"), F.lit(t.score).alias("score")))).otherwise(
-            F.array().cast("array<struct<label:string,score:double>>"))
+    unquoted = F.array().cast("array<struct<label:string,score:double>>")
+    # Most texts lack a template's longest run of words and so skip its automaton.
+    quoted = F.concat(unquoted, *[
+        F.when(F.contains(line, F.lit(longest_run(t.wording))) & line.rlike(automaton(t.wording)),
+               F.array(F.struct(F.lit(t.label).alias("label"), F.lit(t.score).alias("score")))).otherwise(unquoted)
         for t in templates
-    ])).otherwise(F.array().cast("array<struct<label:string,score:double>>"))
+    ])
     docs = docs.withColumns({"__named": named, "__quoted": quoted})
     nothing = F.lit(None).cast("long")
     return docs.withColumns({

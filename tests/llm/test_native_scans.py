@@ -103,6 +103,12 @@ def test_licenses(spark):
     assert labels[6] == ("mit", 1.0) and labels[3] == ("", 0.0)
 
 
+def test_own_templates(spark):
+    own = (licenses.Template("public-domain", "<<optional>> This work <<end>> is dedicated to the public domain"),)
+    rows = frame(spark, [(1, "It is dedicated to the Public Domain.", "s"), (2, "the public domain", "s")])
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(rows, own).collect()} == {1: "public-domain", 2: ""}
+
+
 @pytest.mark.parametrize("items", [[], [(1, sentence(1, 400)[500:700]), (2, "ONE"), (10, "the the the"), (3, None), (None, "a b"), (4, "- !")],
                                    [(1, sentence(1, 400)[500:700])] * 2 + [(None, sentence(2, 60)[:150])] * 3])
 def test_benchmark_passages(spark, items):
