@@ -80,12 +80,18 @@ def test_quality(spark):
     assert "Home" not in cleaned[10] and sentence(3, 70) in cleaned[10]
 
 
+def unmarked(wording):
+    return re.sub("<<any [0-9]+>>", "the holders", re.sub("<<(optional|end)>>", "", wording))
+
+
 def test_licenses(spark):
     # Made-up notices around real licence names.
     texts = ["Released under the MIT License. under the mit-license", "Apache License, Version 2.0; CC BY-NC 4.0",
              "licensed under the Apache License Version 3", "under the mit licenses", None, "",
-             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-             "associated documentation files, to deal in the Software without restriction"]
+             unmarked(licenses.MIT_TERMS + licenses.MIT_WARRANTY), unmarked(licenses.MIT_OPENING),
+             unmarked(licenses.MIT_TERMS + "The Software shall be used for Good, not Evil. " + licenses.MIT_WARRANTY),
+             unmarked(licenses.ISC_OPENING + licenses.ISC_WARRANTY), unmarked(licenses.BSD_TERMS + licenses.BSD_WARRANTY),
+             unmarked(licenses.BSD_OPENING) + " for a fee"]
     rows = [(i, t, "s") for i, t in enumerate(texts)]
 
     def expected(text):
@@ -101,6 +107,8 @@ def test_licenses(spark):
     matched(spark, report, rows, expected, ["n_words", "n_base", "first_word", "last_word", "base_labels"])
     labels = {r.doc_id: (r.labels, r.score) for r in report.collect()}
     assert labels[6] == ("mit", 1.0) and labels[3] == ("", 0.0)
+    assert [labels[i] for i in range(7, 12)] == [
+        ("mit-opening", 0.5), ("json", 1.0), ("0bsd", 1.0), ("bsd-2", 1.0), ("bsd-opening", 0.5)]
 
 
 def test_own_templates(spark):
