@@ -29,11 +29,11 @@ COMMON = 100_000
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbours, each joined by a blank."""
-    return let(words, lambda w: F.array_distinct(F.transform(
+    """The pairs of neighbours, each joined by a blank."""
+    return let(words, lambda w: F.transform(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
         lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)),
-    )))
+    ))
 
 
 def looked_up(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
@@ -82,7 +82,7 @@ def train_models(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     # The discount takes all from a pair seen once: it says what its second word says.
     left = lambda count: F.greatest(count - DISCOUNT, F.lit(0.0))
     seen, rude = left(F.col("n") - F.col("toxic")) + left(F.col("toxic")), left(F.col("toxic"))
-    pairs = counted(word_pairs(plain_words(whole_text()))).where(seen > 0).select(
+    pairs = counted(F.array_distinct(word_pairs(plain_words(whole_text())))).where(seen > 0).select(
         F.col("expression").alias("pair"), F.substring_index("expression", " ", -1).alias("expression"),
         F.col("n").alias("pairs"), seen.alias("seen"), rude.alias("rude"),
     )
@@ -99,15 +99,13 @@ def measured(docs: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
     """(key, evidence) for every distinct text of ``docs``; the evidence is a vector."""
     words, pairs = models
     read = docs.select(text_key(whole_text()).alias("key"), plain_words(whole_text()).alias("words"))
-    single = read.select("key", F.array_distinct("words").alias("words"))
-    size = F.greatest(F.size("words"), F.lit(1)).alias("size")
     # Copies of a text add up under its key and are divided out again.
-    sums = [
-        looked_up(single.select("key", size, F.explode("words").alias("expression")), words, "expression"),
-        looked_up(
-            read.select("key", F.size(F.array_distinct("words")).alias("size"),
-                        F.explode(word_pairs(F.col("words"))).alias("expression")), pairs, "expression"),
-    ]
+    sums = []
+    for expressions, known in ((F.array_distinct("words"), words), (word_pairs(F.col("words")), pairs)):
+        found = read.select("key", expressions.alias("found"))
+        # The size is taken before the rows spread, not once a word.
+        found = found.select("key", "found", F.size("found").alias("size"))
+        sums.append(looked_up(found.select("key", "size", F.explode("found").alias("expression")), known, "expression"))
     parts = [
         part.groupBy("key").agg(
             F.sum(F.col("evidence") / F.col("size")).alias("plain"),
