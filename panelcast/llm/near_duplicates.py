@@ -192,8 +192,11 @@ def near_duplicate_groups(
     Texts are linked if their sets of ``width``-word shingles have a Jaccard similarity of
     at least ``similarity`` (in hundredths); groups are connected by links.  component_id
     is a group's smallest id, null if none of its rows has one.  ``group`` is null for
-    texts without words, which are linked with nothing.
+    texts without words, which are linked with nothing.  The keys find links of 0.8 or more
+    only, so a lower ``similarity`` is refused.
     """
+    if similarity < 0.8:
+        raise ValueError(f"similarity must be 0.8 or more, not {similarity}: links below it would be missed")
     content = docs.select(
         F.col(doc_id).alias("doc_id"), text_key(whole_text(text)).alias("text_key"),
         whole_text(text).alias("text"),

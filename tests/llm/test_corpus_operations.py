@@ -59,6 +59,11 @@ def test_near_duplicates(spark, width):
         assert kept.where("text is not null and length(trim(text)) > 3").count() == len({find(i) for i, s in enumerate(sets) if s and len(rows[i][1].strip()) > 3})
 
 
+def test_lower_similarity_is_refused():
+    with pytest.raises(ValueError, match="0.8 or more"):
+        near_duplicates.near_duplicate_groups(None, similarity=0.6)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_same_ids(name):
     encoder, rng = WordTokenizer(tokenizer(name)), random.Random(1)
