@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import (
     decontamination,
+    language,
     licenses,
     near_duplicates,
     packing,
+    phrases,
     quality,
     secrets,
     token_files,
@@ -76,3 +78,13 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return licenses.license_report(read_parquet_table(spark, data_dir, "documents"))
+
+
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of them."""
+    return language.language_report(read_parquet_table(spark, data_dir, "documents"))
+
+
+def phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that belong together most."""
+    return phrases.collocations(read_parquet_table(spark, data_dir, "documents"))
