@@ -17,12 +17,14 @@ A null text is empty, a null language ``und``.  Repeated rows count as often as
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ CHUNK = 16
 LONGEST_CHUNK = 256
 #: Entries kept in a worker before they are passed on.
 MOST_COUNTED = 400_000
+#: Bytes of chunks whose phrases are counted at once.
+COUNTED_BYTES = 10_000_000
 #: Size of the filter of frequent phrases, in 64-bit words.
 FILTER_WORDS = 1 << 20
 
@@ -63,25 +67,27 @@ def chunks(words: list[bytes], begins: Begins, shared: int) -> Iterator[bytes]:
         yield b" ".join(words[start:])
 
 
-def counted(counts: Counter) -> pa.RecordBatch:
-    langs, texts = zip(*counts) if counts else ((), ())
-    return pa.record_batch({
-        "lang": pa.array(langs, pa.string()), "text": pa.array(texts, pa.binary()),
-        "n": pa.array(counts.values(), pa.int64()),
-    })
+def counted_by_lang(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    """What was counted, which is then forgotten."""
+    for lang, found in counts.items():
+        yield pa.record_batch({
+            "lang": pa.array([lang] * len(found), pa.string()), "text": pa.array(found.keys(), pa.binary()),
+            "n": pa.array(found.values(), pa.int64()),
+        })
+        found.clear()
 
 
 def parse_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterator[pa.RecordBatch]:
-    begins, counts = Begins(), Counter()
+    begins = Begins()
+    counts: dict[str, Counter] = defaultdict(Counter)
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             plain = text.as_buffer().to_pybytes().translate(PLAIN).replace(END, b" \n ")
             words = [word for word in plain.split(b" ") if word]
-            counts.update((lang, chunk) for chunk in chunks(words, begins, shared))
-            if len(counts) > MOST_COUNTED:
-                yield counted(counts)
-                counts.clear()
-    yield counted(counts)
+            counts[lang].update(chunks(words, begins, shared))
+        if sum(map(len, counts.values())) > MOST_COUNTED:
+            yield from counted_by_lang(counts)
+    yield from counted_by_lang(counts)
 
 
 def distinct_chunks(docs: DataFrame, longest: int) -> DataFrame:
@@ -91,39 +97,59 @@ def distinct_chunks(docs: DataFrame, longest: int) -> DataFrame:
     return parsed.groupBy("lang", "text").agg(F.sum("n").alias("n"))
 
 
+def known_phrases(texts: pa.Array, bits: bytes, lang: str) -> np.ndarray:
+    """Which phrases the filter ``bits`` holds for a language."""
+    seed, every = zlib.crc32(f"{lang} ".encode()), 8 * len(bits)
+    codes = np.fromiter((zlib.crc32(text, seed) for text in texts.to_pylist()), "i8", len(texts)) % every
+    return np.frombuffer(bits, "u1")[codes >> 3] >> (codes & 7) & 1 > 0
+
+
+def count_chunks(parsed: pa.Table, lang: str, size: int, longest: int, bits: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Phrases of ``size`` words that begin in the own part of chunks, and how often each occurs.
+
+    ``at`` holds which phrase begins at each word, or -1.
+    """
+    lists = pc.split_pattern(parsed["text"], b" ").combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy()
+    words = lists.flatten().dictionary_encode()
+    ids, words = words.indices.to_numpy().astype("i8"), words.dictionary
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))  # words to the end of the chunk
+    texts, at = words, np.where(ids == words.index(END).as_py(), -1, ids)
+    last = at
+    for more in range(1, size):
+        fits = (at >= 0) & (left > more)
+        fits[fits] = last[np.flatnonzero(fits) + more] >= 0
+        if more == size - 1:
+            known = np.append(known_phrases(texts, bits, lang), False)
+            fits &= known[at]
+            fits[fits] = known[at[np.flatnonzero(fits) + 1]]
+        starts = np.flatnonzero(fits)
+        pairs, which = np.unique(at[starts] * len(words) + last[starts + more], return_inverse=True)
+        texts = pc.binary_join_element_wise(texts.take(pairs // len(words)), words.take(pairs % len(words)), b" ")
+        at = np.full(len(ids), -1)
+        at[starts] = which
+    own = (at >= 0) & (left >= longest)
+    return texts, np.bincount(at[own], np.repeat(parsed["n"].to_numpy(), lengths)[own], len(texts)).astype("i8")
+
+
 def count_batches(
     batches: Iterator[pa.RecordBatch], size: int, longest: int, frequent: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``size`` words that begin in the own part of each chunk."""
-    bits, counts, seeds = frequent.tobytes() if size > 1 else b"", Counter(), {}
-    every = 8 * len(bits)
-
-    def known(phrase: bytes, seed: int) -> bool:
-        code = zlib.crc32(phrase, seed) % every
-        return bits[code >> 3] >> (code & 7) & 1
-
-    for batch in batches:
-        for lang, chunk, n in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), batch["n"].to_pylist()):
-            words = chunk.split(b" ")
-            if size == 1:
-                for word in words[:1 - longest] if longest > 1 else words:
-                    if word != END:
-                        counts[lang, word] += n
+    """Counts of phrases of ``size`` words, gathered over many chunks at a time."""
+    bits = frequent.tobytes() if size > 1 else b""
+    waiting: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            if sum(x.nbytes for x in waiting) < COUNTED_BYTES:
                 continue
-            seed = seeds.get(lang)
-            if seed is None:
-                seed = seeds[lang] = zlib.crc32(f"{lang} ".encode())
-            own = len(words) - longest + 1
-            # Whether the phrase one word shorter that begins at each place is frequent.
-            parts = [b" ".join(words[i:i + size - 1]) for i in range(own + 1)]
-            fine = [END not in part and known(part, seed) for part in parts]
-            for i in range(own):
-                if fine[i] and fine[i + 1]:
-                    counts[lang, parts[i] + b" " + words[i + size - 1]] += n
-        if len(counts) > MOST_COUNTED:
-            yield counted(counts)
-            counts.clear()
-    yield counted(counts)
+        if waiting:
+            table = pa.Table.from_batches(waiting)
+            waiting = []
+            for lang in table["lang"].unique().to_pylist():
+                texts, n = count_chunks(table.filter(pc.equal(table["lang"], lang)), lang, size, longest, bits)
+                found = pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "text": texts, "n": n})
+                yield found.filter(pc.greater(found["n"], 0))
 
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
