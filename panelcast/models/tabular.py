@@ -200,14 +200,17 @@ def ridge_for(train: DataFrame, targets: Sequence[str], alpha: float = 1.0) -> E
 
 
 def feature_subsets(n_features: int, plan: presets.BaggingPlan) -> dict[tuple[int, ...], int]:
-    """Seeded per-tree feature draws, grouped: {feature indices: number of trees}."""
-    k = max(1, int(plan.feature_fraction * n_features))
-    rng = np.random.RandomState(plan.seed)
-    groups: dict[tuple[int, ...], int] = {}
-    for _ in range(plan.trees):
-        pick = tuple(sorted(int(i) for i in rng.choice(n_features, k, replace=False)))
-        groups[pick] = groups.get(pick, 0) + 1
-    return groups
+    """A balanced design of feature subsets: {feature indices: number of trees}.
+
+    The features stand in a seeded circle, and a subset is a run of neighbours from each
+    of them, so every feature is in equally many subsets and there are only as many forests to
+    grow as features.  Trees are spread evenly over the subsets.
+    """
+    size = max(1, round(plan.feature_fraction * n_features))
+    circle = [int(i) for i in np.random.RandomState(plan.seed).permutation(n_features)]
+    runs = sorted({tuple(sorted(circle[(i + j) % n_features] for j in range(size))) for i in range(n_features)})
+    counts = {run: plan.trees // len(runs) + (i < plan.trees % len(runs)) for i, run in enumerate(runs)}
+    return {run: count for run, count in counts.items() if count}
 
 
 def forecast_bagging(
