@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models.fitted import FittedForecast, fit_forecast
+from panelcast.models.tabular import ridge_for
 from panelcast.plans.cleaning_jobs import CLEAN_OBS_CTE
+from panelcast.plans.inputs import cleaned_observations
 from panelcast.session import new_output_dir
 from panelcast.sources.tables import table_path
 from panelcast.spec import WEATHER
 from panelcast.streaming import observations as S
+from panelcast.streaming.forecasts import start_forecasts
 
 SPEC = WEATHER
 T = SPEC.targets
@@ -30,11 +34,10 @@ SELECT arrival_day, count(*) AS arrived, count(*) FILTER (arrival_day - day > 7)
 FROM days GROUP BY arrival_day"""
 
 
-def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, "observations")).schema
+def _raw_stream(spark: SparkSession, data_dir: str, table: str = "observations") -> DataFrame:
+    path = table_path(data_dir, table)
     # A stream's path must be a folder unless it is a pattern; this one matches either.
-    pattern = table_path(data_dir, "observations").replace(".parquet", ".parque[t]")
-    return S.read_observation_stream(spark, pattern, schema)
+    return S.read_observation_stream(spark, path.replace(".parquet", ".parque[t]"), spark.read.parquet(path).schema)
 
 
 def stream_clean_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +68,13 @@ def stream_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return S.latest_epoch(spark, f"{base}/epochs")
+
+
+def stream_forecast_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge forecasts of horizon rows as they arrive, by models fitted on the history and stored."""
+    base = new_output_dir(spark, "stream-forecast")
+    history = cleaned_observations(spark, data_dir)
+    fit_forecast(history, SPEC, lambda train: ridge_for(train, T, 1.0)).save(f"{base}/fitted")
+    fitted = FittedForecast.load(spark, f"{base}/fitted", SPEC)
+    start_forecasts(_raw_stream(spark, data_dir, "horizon"), fitted, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/table")

@@ -38,15 +38,19 @@ def row_digest(df: DataFrame) -> Column:
     return F.sha2(F.concat(*parts).cast("binary"), 256)
 
 
-def clean_stream(raw: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The cleaning stages of ``clean_observations`` over a streaming frame."""
-    C.require_columns(raw, spec.observation_columns, "observations")
+def distinct_dated_rows(raw: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Rows of a stream with typed date parts, without repeated, blank and badly dated ones."""
     parts = list(spec.date_parts)
     out = C.missing_as_null(raw)
     out = out.withColumn("__digest", row_digest(out)).dropDuplicates(["__digest"]).drop("__digest")
     out = C.drop_empty_rows(out)
-    out = C.truncate_to_int(C.drop_missing_dates(C.coerce_numeric(out, parts), parts), parts)
-    return C.normalize_units(out, spec)
+    return C.truncate_to_int(C.drop_missing_dates(C.coerce_numeric(out, parts), parts), parts)
+
+
+def clean_stream(raw: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The cleaning stages of ``clean_observations`` over a streaming frame."""
+    C.require_columns(raw, spec.observation_columns, "observations")
+    return C.normalize_units(distinct_dated_rows(raw, spec), spec)
 
 
 def read_observation_stream(
@@ -62,7 +66,7 @@ def read_observation_stream(
     return reader.parquet(folder)
 
 
-def _started(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+def start_query(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
     """Start a query whose state lies on disk, whatever the session's other queries use."""
     conf = spark.conf
     before = conf.get(STATE_STORE)
@@ -84,7 +88,7 @@ def start_clean_observations(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _started(raw.sparkSession, writer, available_now)
+    return start_query(raw.sparkSession, writer, available_now)
 
 
 def entity_means_stream(cleaned: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -126,7 +130,7 @@ def _start_epochs(running: DataFrame, output: str, checkpoint: str, available_no
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
     )
-    return _started(running.sparkSession, writer, available_now)
+    return start_query(running.sparkSession, writer, available_now)
 
 
 def start_entity_means(
