@@ -193,12 +193,17 @@ def tail_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tail_split(samples)
 
 
-def latest_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' last seven scaled feature rows, oldest first."""
-    featured, f_ranges, _, _ = sequence_frame(spark, data_dir)
+def latest_scaled_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each series' last seven scaled feature rows, oldest first, and the target ranges."""
+    featured, f_ranges, t_ranges, _ = sequence_frame(spark, data_dir)
     latest = latest_rows(with_series_keys(featured, SPEC), newest_first(SPEC, featured.columns))
     scaled = scale_sequence_features(latest, f_ranges)
-    return latest_windows(scaled.withColumn("scaled_vec", feature_vector()), "scaled_vec")
+    return latest_windows(scaled.withColumn("scaled_vec", feature_vector()), "scaled_vec"), t_ranges
+
+
+def latest_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last seven scaled feature rows, oldest first."""
+    return latest_scaled_windows(spark, data_dir)[0]
 
 
 def entities_without_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,29 +301,51 @@ def score_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_forecasts(positioned, models, t_ranges)
 
 
-def forecast_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequence forecast of every horizon row, with mean fallbacks and bounds.
+def deliver_label_forecasts(spark: SparkSession, data_dir: str, per_label: DataFrame, name: str) -> DataFrame:
+    """Copy each label's forecast to its horizon rows, with mean fallbacks and bounds, and write them.
 
     Labels without a seven-row window take the label mean after filling, else
     the global mean; those labels and their row counts are written as a report
     next to the headed CSV forecast.
     """
     from panelcast.functions.bounds import constrain_columns
-    from panelcast.operators.cleaning import require_columns
     from panelcast.plans.forecast_jobs import deliver
     from panelcast.session import new_output_dir
 
-    require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns)
-    require_columns(inputs.raw_horizon(spark, data_dir), SPEC.horizon_columns)
     clean = inputs.cleaned_observations(spark, data_dir, SPEC)
     hor = inputs.cleaned_horizon(spark, data_dir, SPEC)
-    positioned, models, _, t_ranges = sequence_model(spark, data_dir)
-    per_label = window_forecasts(positioned, models, t_ranges).drop("last_date_key")
     rows = hor.select(SPEC.id_col, category_string(SPEC.entity).alias(LABEL))
-    by_id = joins.join_small(rows, per_label, [LABEL]).drop(LABEL)
+    by_id = joins.join_small(rows, per_label.select(LABEL, *T), [LABEL]).drop(LABEL)
     filled = fallback_cascade(
         hor, by_id, stats.label_means_after_fill(clean, SPEC), stats.global_means(clean, SPEC)
     )
-    report_dir = new_output_dir(spark, "sequence-without-window")
-    entities_without_history(clean, hor).write.parquet(report_dir)
-    return deliver(spark, constrain_columns(filled, SPEC), "forecast-sequence")
+    entities_without_history(clean, hor).write.parquet(new_output_dir(spark, f"{name}-without-window"))
+    return deliver(spark, constrain_columns(filled, SPEC), f"forecast-{name}")
+
+
+def _require_inputs(spark: SparkSession, data_dir: str) -> None:
+    from panelcast.operators.cleaning import require_columns
+
+    require_columns(inputs.raw_observations(spark, data_dir), SPEC.observation_columns)
+    require_columns(inputs.raw_horizon(spark, data_dir), SPEC.horizon_columns)
+
+
+def forecast_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequence forecast of every horizon row, by models fitted on the history's windows."""
+    _require_inputs(spark, data_dir)
+    positioned, models, _, t_ranges = sequence_model(spark, data_dir)
+    return deliver_label_forecasts(spark, data_dir, window_forecasts(positioned, models, t_ranges), "sequence")
+
+
+def forecast_with_network_job(spark: SparkSession, data_dir: str, load) -> DataFrame:
+    """Forecast of every horizon row by a trained network that ``load`` returns in each worker.
+
+    The network maps a batch of windows (rows, 7 steps, 12 scaled features) to five scaled
+    values per row.
+    """
+    from panelcast.models.sequence import score_with_network
+
+    _require_inputs(spark, data_dir)
+    windows, t_ranges = latest_scaled_windows(spark, data_dir)
+    scored = encoding.minmax_inverse(score_with_network(windows, load, T), t_ranges, T)
+    return deliver_label_forecasts(spark, data_dir, scored, "network")
