@@ -86,6 +86,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+def join_small(
+    big: DataFrame, small: DataFrame, on: list[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
     """Join a table that is mostly small: broadcast if measured so, else shuffled."""
-    return joins.join_small(big, small, on, how, budget_bytes=BROADCAST_BYTES)
+    return joins.join_small(big, small, on, how, null_safe, BROADCAST_BYTES)

@@ -84,12 +84,22 @@ def _alike(common: Column, size: Column, other: Column, similarity: float) -> Co
     return common * 100 >= (size + other - common) * round(similarity * 100)
 
 
+def _marks(shingles: Column) -> Column:
+    """256 bits, as four numbers; each shingle sets one of them."""
+    return F.array(*[
+        F.aggregate(F.filter(shingles, lambda s: F.shiftright(s, 6).bitwiseAND(3) == word), F.lit(0).cast("long"),
+                    lambda bits, s: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63).cast("int"))))
+        for word in range(4)
+    ])
+
+
 def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) with their sizes and ``both``, the shingles in both whole sets."""
+    """The pairs (a, b) with their sizes, ``both``, the number of shingles in both whole sets, and
+    ``lacks``, marks of the shingles that b lacks of a."""
     a, b = [shingles.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab"]
     return pairs.join(b, "b").join(a, "a").select(
         "a", "b", F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
-        F.size(F.array_intersect("a_set", "b_set")).alias("both"),
+        F.size(F.array_intersect("a_set", "b_set")).alias("both"), _marks(F.array_except("a_set", "b_set")).alias("lacks"),
     )
 
 
@@ -134,12 +144,13 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 def _remaining_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """All pairs of different groups within a key that can still be similar enough.
 
-    Two sets have no more in common than the smaller of their parts inside the pivot and
-    the smaller of their parts outside it.
+    Two sets have no more in common than the smaller of their parts outside the pivot and
+    what neither lacks of it: each mark stands for one shingle or more that is missing in one of them.
     """
-    names = ("set_key", "root", "size", "common", "inside")
+    names = ("set_key", "root", "size", "common", "inside", "lacks")
     a = members.select("key", *[F.col(c).alias(f"a_{c}") for c in names])
-    most = F.least("inside", "a_inside") + F.least(
+    lacking = sum((F.bit_count(F.col("lacks")[i].bitwiseOR(F.col("a_lacks")[i])) for i in range(4)), F.lit(0))
+    most = F.least("inside", "a_inside", F.col("pivot_size") - lacking) + F.least(
         F.col("common") - F.col("inside"), F.col("a_common") - F.col("a_inside"))
     return members.join(a, "key").where(
         (F.col("a_set_key") < F.col("set_key")) & (F.col("a_root") != F.col("root"))
@@ -154,7 +165,7 @@ def _linked_groups(members: DataFrame, shingles: DataFrame, similarity: float) -
     no longer halves them, the remaining ones are compared.
     """
     alike = _alike(F.col("both"), F.col("a_size"), F.col("b_size"), similarity)
-    members = members.withColumns({"met": F.lit(False), "inside": F.lit(0)})
+    members = members.withColumns({"met": F.lit(False), "inside": F.lit(0), "pivot_size": F.lit(0), "lacks": F.array(*[F.lit(0).cast("long")] * 4)})
     roots, before = None, None
     while True:
         labelled = members.withColumn("root", F.col("set_key"))
@@ -178,9 +189,10 @@ def _linked_groups(members: DataFrame, shingles: DataFrame, similarity: float) -
             roots = components(reduce(DataFrame.unionByName, known, links)).select(F.col("node").alias("set_key"), "root")
         if last:
             return roots
-        seen = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), F.col("both").alias("inside"), alike.alias("now"))
-        members = members.drop("inside").join(seen, ["pivot", "set_key"]).select(
-            "key", "set_key", "size", "common", "inside", (F.col("met") | F.col("now")).alias("met"))
+        seen = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set_key"), F.col("both").alias("inside"),
+                               F.col("a_size").alias("pivot_size"), "lacks", alike.alias("now"))
+        members = members.drop("inside", "pivot_size", "lacks").join(seen, ["pivot", "set_key"]).select(
+            "key", "set_key", "size", "common", "inside", "pivot_size", "lacks", (F.col("met") | F.col("now")).alias("met"))
 
 
 def near_duplicate_groups(
@@ -263,17 +275,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each near-duplicate group, with the columns of ``docs``.
 
-    Rows without words all stay.  Of repeated rows one stays.
+    Rows without words all stay.  Of repeated rows, and of different rows with a group's
+    smallest id, one stays.  Rows are judged without their texts; whole rows only meet the list of
+    those that go.
     """
-    kept = mark_near_duplicates(docs, width, similarity, doc_id, text).where("kept")
-    repeated = kept.where("group is not null").groupBy("group").agg(F.count("*").alias("copies")).where("copies > 1")
+    key, row_id, group = "__text_key", "__row_id", "__group"
+    groups = near_duplicate_groups(docs, width, similarity, doc_id, text).where("group is not null")
+    keyed = docs.withColumns({key: text_key(whole_text(text)), row_id: F.col(doc_id)})
+    judged = saved(join_small(
+        keyed.select(key, row_id),
+        groups.select(F.col("text_key").alias(key), F.col("group").alias(group), "component_id"), [key], "inner",
+    ).withColumn("stays", F.col(row_id).eqNullSafe(F.col("component_id"))), "judged")
+    left = join_small(keyed, judged.where("not stays").select(key, row_id).distinct(), [key, row_id], "left_anti", null_safe=True)
+    repeated = judged.where("stays").groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
     # Only groups with several rows left have to bring their texts together.
-    known = join_small(kept, repeated, ["group"])
-    return (
-        known.where("copies is null")
-        .unionByName(known.where("copies > 1").dropDuplicates(["group"]))
-        .select(docs.columns)
-    )
+    several = judged.where("stays").join(repeated.select(group), group, "left_semi").select(key, group).distinct()
+    known = join_small(left, several, [key])
+    return known.where(F.col(group).isNull()).unionByName(
+        known.where(F.col(group).isNotNull()).dropDuplicates([group])).select(docs.columns)
 
 
 def near_duplicate_report(
