@@ -186,7 +186,7 @@ def test_empty_tables(spark):
 def test_near_duplicates_keep_columns_of_any_name(spark):
     """Made-up columns named like those that the operation uses inside."""
     names = ["text_key", "copies", "group", "kept", "n_shingles", "component_id", "set_key", "stays"]
-    docs = frame(spark).selectExpr("*", *[f"'{name} of ' || coalesce(doc_id, 'none') as {name}" for name in names])
+    docs = frame(spark).selectExpr("*", *[f"'{name} of ' || coalesce(cast(doc_id as string), 'none') as {name}" for name in names])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == near_duplicates.drop_near_duplicates(frame(spark)).count()
     assert all(row[name] == f"{name} of {'none' if row.doc_id is None else row.doc_id}" for row in kept.collect() for name in names)
