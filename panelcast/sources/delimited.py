@@ -33,9 +33,13 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column, sep: str) -> Column:
-    """Split on ``sep`` outside double quotes; enclosing quotes are removed."""
-    pattern = f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    parts = F.split(text, pattern, -1)
+    """Split on ``sep`` outside double quotes; enclosing quotes are removed.
+
+    A quote that is never closed lasts to the end of the line.  The line is read once from left
+    to right, however many quotes it has.
+    """
+    field = f'{sep}((?:[^"{sep}]++|"[^"]*+(?:"|$))*+)'
+    parts = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(field), F.lit(1))
     return F.transform(
         parts,
         lambda f: F.regexp_replace(F.regexp_replace(f, '^"(.*)"$', "$1"), '""', '"'),

@@ -8,7 +8,10 @@ import math
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from panelcast.plans import feed_jobs
+from panelcast.sources.delimited import split_fields
 from tests.support import data_dir
 
 REQUIRED = ["ID", "Year", "Month", "Day", "kingdom", "Avg_Temperature", "Radiation",
@@ -143,3 +146,11 @@ def test_required_column_report(spark):
         assert got[fid].available == names
         assert got[fid].missing == [r for r in REQUIRED if r not in names]
         assert got[fid].ok == all(r in names for r in REQUIRED)
+
+
+def test_lines_with_many_quotes_are_split(spark):
+    """Made-up lines; a hundred thousand quotes neither exhaust the stack nor take long."""
+    lines = ['a,"b,c",,"say ""hi"", twice"', "", ",", 'x,"never closed, to the end', ",".join(['"q"'] * 50_000)]
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_fields(F.col("line"), ",")).collect()]
+    assert got[:4] == [["a", "b,c", "", 'say "hi", twice'], [""], ["", ""], ["x", '"never closed, to the end']]
+    assert got[4] == ["q"] * 50_000
