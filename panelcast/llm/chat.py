@@ -21,12 +21,15 @@ TOKENS_PER_UNIT = {"image": 256.0, "audio": 25.0, "document": 700.0}
 
 
 def escape(text: Column) -> Column:
-    """Text in which no control string can occur; ``unescape`` gives the text back."""
-    return F.replace(text, F.lit("<|"), F.lit("<||"))
+    """Text in which no control string can occur; ``unescape`` gives the text back.
+
+    Every ``<`` is escaped by itself, so texts that are joined later form none either.
+    """
+    return F.replace(text, F.lit("<"), F.lit("<_"))
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(text, F.lit("<||"), F.lit("<|"))
+    return F.replace(text, F.lit("<_"), F.lit("<"))
 
 
 def text_parts(text: Column) -> Column:
