@@ -29,11 +29,11 @@ from panelcast.llm.columns import join_small
 FIELDS = {"1": ("ip", "date", "mime"), "2": ("ip", "date", "mime", "result", "checksum", "location", "offset", "filename")}
 ARC_RECORD = (
     "record_id string, url string, ip string, date string, mime string, "
-    "head string, payload_digest string, payload_bytes bigint"
+    "head binary, payload_digest string, payload_bytes bigint"
 )
 WARC_RECORD = (
     "record_id string, record_type string, refers_to string, url string, date string, "
-    "head string, payload_digest string, payload_bytes bigint"
+    "head binary, payload_digest string, payload_bytes bigint"
 )
 Record = dict[str, object]
 
@@ -42,12 +42,12 @@ def digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _split_http(block: bytes) -> tuple[str, bytes]:
-    """The head of a HTTP answer, with the blank line after it, and the payload."""
+def _split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The head of a HTTP answer, with the blank line after it, and the payload, both as they are."""
     if not block.startswith(b"HTTP/"):
-        return "", block
+        return b"", block
     head, blank, payload = block.partition(b"\r\n\r\n")
-    return (head + blank).decode("latin-1"), payload
+    return head + blank, payload
 
 
 def arc_records(name: str, data: io.BufferedIOBase) -> Iterator[Record]:
@@ -100,7 +100,7 @@ def _records(
     schema: str, payloads: bool,
 ) -> DataFrame:
     names = [field.split()[0] for field in schema.split(", ")] + ["payload"] * payloads
-    types = {"payload_bytes": pa.int64(), "payload": pa.binary()}
+    types = {"payload_bytes": pa.int64(), "payload": pa.binary(), "head": pa.binary()}
 
     def batch(rows: list[Record]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -144,7 +144,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
 def http_header(name: str) -> Column:
     """The value of a field of ``head``; null where it is missing."""
-    value = F.regexp_extract("head", rf"(?i)\r\n{name}: *([^\r\n]*)", 1)
+    value = F.regexp_extract(F.col("head").cast("string"), rf"(?i)\r\n{name}: *([^\r\n]*)", 1)
     return F.when(value != "", value)
 
 
@@ -154,7 +154,7 @@ def _warc_text() -> Column:
     time = F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6Z")
     revisit = F.col("original").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
-    http = F.col("head") != ""
+    http = F.octet_length("head") > 0
     fields = {
         "WARC-Type": F.when(revisit, "revisit").when(http, "response").otherwise("resource"),
         "WARC-Record-ID": F.concat(F.lit("<"), "record_id", F.lit(">")),
@@ -168,7 +168,7 @@ def _warc_text() -> Column:
         "Content-Length": (F.octet_length("head") + F.octet_length(body)).cast("string"),
     }
     lines = F.concat_ws("\r\n", F.lit("WARC/1.0"), *[F.concat(F.lit(f"{k}: "), v) for k, v in fields.items()])
-    return F.concat(lines, F.lit("\r\n\r\n"), F.col("head"), body)
+    return F.concat(lines, F.lit("\r\n\r\n"), F.col("head").cast("string"), body)
 
 
 def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, order: Column) -> None:
