@@ -33,7 +33,7 @@ class ByteLetters(dict):
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file of byte-level BPE.
 
-    Strings of special tokens inside a text are plain text.
+    As the library does, it gives strings of special tokens inside a text their own ids.
     """
 
     def __init__(self, path: str):
@@ -41,7 +41,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.blank = " " if self._ids(" a") != self._ids("a") else ""
         self.letters = ByteLetters()
         letters = "".join(filter(SIMPLE.fullmatch, map(chr, range(256))))
@@ -56,7 +56,10 @@ class WordTokenizer:
         """The text's ids as unsigned 32-bit numbers, then ``end``; null is an empty text."""
         text = text or ""
         last = end.to_bytes(4, "little")
-        if " ".join(text.split()) != text.replace("\n", " "):  # blanks in a row, or rare ones
+        if (
+            " ".join(text.split()) != text.replace("\n", " ")  # blanks in a row, or rare ones
+            or any(token in text for token in self.special)
+        ):
             return np.frombuffer(self._ids(text) + last, "<u4")
         first, *pieces = text.replace("\n", " \n").split(" ")
         known = self.known

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from panelcast.llm import archives, near_duplicates, packing, token_files, toxicity
 from panelcast.llm.tokens import WordTokenizer
@@ -67,10 +68,12 @@ def test_lower_similarity_is_refused():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_same_ids(name):
     encoder, rng = WordTokenizer(tokenizer(name)), random.Random(1)
+    plain = Tokenizer.from_file(tokenizer(name))
     texts = [text or "" for _, text, _ in documents()[:15]]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y <|endoftext"]
     texts += ["".join(rng.choice(" \n\t\x1c\xa0'sabcE1!.é́Σ") for _ in range(rng.randint(1, 25))) for _ in range(2000)]
     for text in texts:
-        assert encoder.encode(text, 7).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [7]
+        assert encoder.encode(text, 7).tolist() == plain.encode(text, add_special_tokens=False).ids + [7]
 
 
 def test_packing(spark):
@@ -127,7 +130,7 @@ def test_archives(spark, tmp_path):
         about = b"%d 0 test\nfields\n" % version
         data = b"filedesc://x 0.0.0.0 20240101000000 text/plain%s %d\n%s\n" % (b"", len(about), about)
         for i, page in enumerate(pages):
-            block = b"plain" if page is None else b"HTTP/1.1 200 OK\r\nPage: %d\r\n\r\n%s" % (version * 10 + i, page)
+            block = b"plain" if page is None else "HTTP/1.1 200 OK\r\nServer: café\r\nPage: %d\r\n\r\n%s".encode() % (version * 10 + i, page)
             data += b"http://example.com/%d 192.0.2.1 20240102030405 text/html%s %d\n%s\n" % (i, rest, len(block), block)
         (old / f"part-{version}.gz").write_bytes(gzip.compress(data))
     archives.convert_archives(spark, str(old), new, archives.http_header("Page").cast("long"))
@@ -137,6 +140,8 @@ def test_archives(spark, tmp_path):
     assert got[12].payload_digest == archives.digest(b"same")
     dates = {r.date for r in archives.read_warc(spark, new).collect()}
     assert dates == {"2024-01-02T03:04:05Z"}
+    heads = {bytes(r.head) for r in archives.read_warc(spark, new).collect() if r.head}
+    assert heads and all("Server: café\r\n".encode() in head for head in heads)
 
 
 def test_toxicity_on_held_out_rows(spark):
