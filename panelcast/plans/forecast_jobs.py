@@ -83,12 +83,12 @@ def _family_job(name: str):
 
 
 def forecast_random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest per target: 100 trees, depth 12, at least 2 rows per leaf."""
+    """Random forest per target: 100 trees, depth 12, at least 3 rows per leaf."""
     return _family_job("forest")(spark, data_dir)
 
 
 def forecast_boosted_compact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact boosted trees per target: 200 rounds, rate 0.05, 32 leaves at most."""
+    """Compact boosted trees per target: 200 rounds, rate 0.05, 16 leaves at most."""
     return _family_job("boosted_compact")(spark, data_dir)
 
 
