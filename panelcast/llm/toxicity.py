@@ -1,124 +1,222 @@
-"""Toxicity scores from how much likelier words and word pairs are in toxic documents.
-
-Documents of both classes are counted for every word and every pair of neighbours.  Each
-class backs off to counts that both share: words to the classes' sizes, pairs to their
-second word, so rare expressions speak for neither side.  An expression's evidence is the
-difference of its log-likelihoods.  A document is judged by two means over all its words,
-which a logistic curve turns into a score: the plain one, and a power mean in which a few
-strong words still count in a long text.
+"""Toxicity scores from class-conditional Kneser-Ney language models.
+
+Words and pairs of neighbours are counted for toxic and for ordinary texts.  A word counts by
+how many different words precede it, a pair by how many texts have it.  Each class takes a
+discount from its counts and gives what that frees to the counts that both classes share, so
+rare expressions speak for neither side.  What an expression says is the difference of its
+log-likelihoods in the two classes; a pair corrects what its second word says.
+
+A text is judged by two means over all its words, which a logistic curve turns into a score:
+the plain one, which is the difference of the length-normalised log-likelihoods, and a power
+mean of the same differences, in which a few strong words still count in a long text.
+
+Expressions are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import join_small, let, plain_words, saved, text_key, whole_text
+from panelcast.llm.columns import LOWER, NOT_ALPHANUMERIC, UPPER, join_small, saved, text_key, whole_text
 
-#: Documents that the shared counts stand for, when words and pairs back off to them.
-WORD_PRIOR, PAIR_PRIOR = 2.0, 10.0
+#: Taken from each count.  At 1, what a class has met once is left to the shared counts.
 DISCOUNT = 1.0
-#: A pair whose evidence is nearer than this to its second word's adds nothing to it.
-NEWS = 1.0
+#: A pair that changes its second word's evidence by less than this is left to that word.
+NEWS = 0.5
 POWER = 2.0
-#: Most expressions that are sent to every executor; the others are found by a shuffle.
-COMMON = 100_000
+#: Most expressions that every worker gets; the others are found by a shuffle.
+COMMON = 1_000_000
+#: Bits of the filter that tells which words are worth that shuffle.
+FILTER_BITS = 1 << 26
+
+PLAIN = bytes.maketrans((UPPER + NOT_ALPHANUMERIC).encode(), (LOWER + " " * len(NOT_ALPHANUMERIC)).encode())
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Words(NamedTuple):
+    """The words of many texts in a row: the text, the word and the pair that it ends."""
+
+    text: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+
+def hashed_words(texts: pa.Array) -> Words:
+    """Runs of ASCII letters, digits and non-ASCII characters, in lower case."""
+    valid, offsets, data = texts.buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(PLAIN))
+    lists = pc.split_pattern(pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, plain], offset=texts.offset), b" ")
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    words = lists.flatten().dictionary_encode()
+    ids, known = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False)
+    real = np.array([len(word) > 0 for word in known], bool)[ids]
+    text, word = text[real], pd.util.hash_array(known, categorize=False)[ids[real]]
+    before = np.roll(word, 1)
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
+    return Words(text, word.view("i8"), ((before + np.uint64(1)) * MIX ^ word).view("i8"))
+
+
+def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and in how many toxic ones, each pair stands."""
+    for batch in batches:
+        text, word, pair = hashed_words(batch["text"])
+        toxic = batch["toxic"].to_numpy().astype("i8")
+        found = pd.DataFrame({"text": text, "pair": pair, "word": word}).drop_duplicates(["text", "pair"])
+        counts = found.assign(toxic=toxic[found["text"]]).groupby(["pair", "word"], sort=False)["toxic"].agg(["size", "sum"])
+        yield pa.record_batch({
+            "pair": counts.index.get_level_values("pair").to_numpy(), "word": counts.index.get_level_values("word").to_numpy(),
+            "n": counts["size"].to_numpy(), "toxic": counts["sum"].to_numpy(),
+        })
+
+
+def expression_counts(labelled: DataFrame) -> DataFrame:
+    """(``key``, ``word``, ``toxic``, ``ordinary``, ``either``, ...) of words and of pairs.
+
+    The counts of a word, whose ``word`` is null, are of the different words before it; those
+    of a pair are of texts.  Words also have the sums over their pairs, ``toxic_pairs`` and
+    ``ordinary_pairs``.  Pairs met once are left out.
+    """
+    texts = labelled.select(whole_text().cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    pairs = texts.mapInArrow(count_batches, "pair long, word long, n long, toxic long").groupBy("pair", "word").agg(
+        F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("ordinary"))
+    # Both orders come from one pass over the pairs.
+    both = pairs.selectExpr("""inline(array(
+        struct(word as key, cast(null as long) as word, cast(toxic > 0 as long) as toxic, cast(ordinary > 0 as long) as ordinary,
+               1L as either, toxic as toxic_pairs, ordinary as ordinary_pairs),
+        struct(pair as key, word, toxic, ordinary, toxic + ordinary as either, 0L as toxic_pairs, 0L as ordinary_pairs)))""")
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary", "either", "toxic_pairs", "ordinary_pairs")]
+    return both.where("word is null or either > 1").groupBy("key", "word").agg(*sums)
+
 
+def evidence(totals: dict[str, float], kinds: dict[str, float]) -> Column:
+    """How much likelier an expression is in toxic texts, as a logarithm; 0 if never met.
 
-def word_pairs(words: Column) -> Column:
-    """The pairs of neighbours, each joined by a blank."""
-    return let(words, lambda w: F.transform(
-        F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
-        lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)),
-    ))
+    ``totals`` has the sums of the counts by class, ``kinds`` how many expressions each has.
+    """
+
+    def likelihood(side: str) -> tuple[Column, float]:
+        freed = DISCOUNT * kinds[side] / totals[side]
+        own = F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / totals[side]
+        return own + freed * F.col("either") / totals["either"], freed
+
+    (toxic, unseen), (ordinary, unseen_ordinary) = likelihood("toxic"), likelihood("ordinary")
+    return F.log(toxic / ordinary) - float(np.log(unseen / unseen_ordinary))
 
 
-def looked_up(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """``rows`` with what ``known`` (``key``, n, ...) has on their keys; others are dropped.
+def train_models(labelled: DataFrame) -> DataFrame | None:
+    """(``key``, ``n``, ``plain``, ``strong``): what each expression adds to the two sums of a text.
 
-    Keys of the highest n are broadcast, so that only rare ones are shuffled.
+    ``labelled`` (text, toxic) is counted whole.  None if a class has no words.
     """
+    counts = saved(expression_counts(labelled), "expression-counts")
+    words, pairs = counts.where("word is null").drop("word"), counts.where("word is not null")
+    sums = words.agg(
+        *[F.sum(c).alias(c) for c in ("toxic", "ordinary", "either", "toxic_pairs", "ordinary_pairs")],
+        F.count_if(F.col("toxic") > 0).alias("toxic_words"), F.count_if(F.col("ordinary") > 0).alias("ordinary_words"),
+    ).first()
+    if not sums["toxic"] or not sums["ordinary"]:
+        return None
+    of_words = evidence(sums.asDict(), {"toxic": sums["toxic_words"], "ordinary": sums["ordinary_words"]})
+    in_pairs = {"toxic": sums["toxic_pairs"], "ordinary": sums["ordinary_pairs"]}
+    of_pairs = evidence({**in_pairs, "either": sum(in_pairs.values())}, sums.asDict())
+    strength = lambda value: F.exp(POWER * value)
+    # Words that each class met once at most have no evidence.
+    said = words.where("greatest(toxic, ordinary) > 1").select("key", F.col("either").alias("n"), of_words.alias("plain"))
+    news = pairs.select("key", "word", F.col("either").alias("n"), of_pairs.alias("plain")).where(F.abs("plain") >= NEWS)
+    second = said.select(F.col("key").alias("word"), F.col("plain").alias("said"))
+    corrected = news.join(second, "word", "left").withColumn("said", F.coalesce("said", F.lit(0.0)))
+    return saved(said.withColumn("strong", strength(F.col("plain")) - 1).unionByName(corrected.select(
+        "key", "n", "plain", (strength(F.col("said") + F.col("plain")) - strength(F.col("said"))).alias("strong"),
+    )), "expressions")
+
+
+def sum_batches(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, values: np.ndarray, others: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Sums of each text over the expressions in ``keys``, then those that ``others`` may hold."""
+    for batch in batches:
+        found = hashed_words(batch["text"])
+        size, sums = len(batch), np.zeros((2, len(batch)))
+        rest = []
+        for expressions in (found.word, found.pair):
+            at = np.minimum(np.searchsorted(keys, expressions), len(keys) - 1)
+            known = keys[at] == expressions
+            for total, value in zip(sums, values):
+                total += np.bincount(found.text[known], value[at[known]], size)
+            if len(others):
+                bit = expressions & (FILTER_BITS - 1)
+                asked = ~known & (others[bit >> 3] >> (bit & 7) & 1 > 0)
+                rest.append(pd.DataFrame({"text": found.text[asked], "expression": expressions[asked]}))
+        yield pa.record_batch({
+            "key": batch["key"], "words": np.bincount(found.text, minlength=size).astype("i8"),
+            "plain": sums[0], "strong": sums[1], "expression": pa.nulls(size, pa.int64()),
+        })
+        if rest:
+            asked = pd.concat(rest).groupby(["text", "expression"]).size()
+            none = np.zeros(len(asked))
+            yield pa.record_batch({
+                "key": batch["key"].take(pa.array(asked.index.get_level_values("text"))), "words": asked.to_numpy().astype("i8"),
+                "plain": none, "strong": none, "expression": asked.index.get_level_values("expression").to_numpy(),
+            })
+
+
+def common_and_others(model: DataFrame) -> tuple[pd.DataFrame, DataFrame | None, np.ndarray]:
+    """The most frequent expressions by key, the others, and a filter that passes these."""
     size = F.floor(F.log2("n"))
     least, total = None, 0
-    for power, count in sorted(known.groupBy(size).count().collect(), reverse=True):
+    for power, count in sorted(model.groupBy(size).count().collect(), reverse=True):
         total += count
         if total > COMMON:
             break
         least = power
-    if least is None:
-        return rows.join(known, key)
-    often = F.broadcast(known.where(size >= least))
-    found = rows.join(often, key)
+    often = model.where(size >= least) if least is not None else model.limit(0)
+    common = often.select("key", F.col("plain").cast("float"), F.col("strong").cast("float")).toPandas().sort_values("key")
     if total <= COMMON:
-        return found
-    rest = rows.join(often.select(key), key, "left_anti")
-    return found.unionByName(rest.join(known.where(size < least), key))
-
-
-def log_odds(share: Column) -> Column:
-    return F.log(share / (1 - share))
+        return common, None, np.zeros(0, "u1")
+    others = model.where(size < least) if least is not None else model
+    slots = others.select(F.col("key").bitwiseAND(FILTER_BITS - 1).alias("bit")).groupBy(
+        F.shiftright("bit", 6).alias("slot")
+    ).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[slots["slot"]] = slots["bits"]
+    return common, others, bits.view("u1")
 
 
-def train_models(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Evidence of words and of pairs: (expression, n, evidence), from all of ``labelled``.
-
-    An expression counts once a document.  ``labelled`` (text, toxic) has both classes.
-    """
-    overall = labelled.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    toxic = F.sum(F.col("toxic").cast("double")).alias("toxic")
-
-    def counted(expressions: Column) -> DataFrame:
-        rows = labelled.select("toxic", F.explode(expressions).alias("expression"))
-        return rows.groupBy("expression").agg(F.count("*").alias("n"), toxic)
-
-    share = (F.col("toxic") + WORD_PRIOR * overall) / (F.col("n") + WORD_PRIOR)
-    prior = log_odds(F.lit(overall))
-    words = saved(counted(F.array_distinct(plain_words(whole_text()))).select(
-        "expression", "n", share.alias("share"), (log_odds(share) - prior).alias("evidence"),
-    ), "word-evidence")
-    # The discount takes all from a pair seen once: it says what its second word says.
-    left = lambda count: F.greatest(count - DISCOUNT, F.lit(0.0))
-    seen, rude = left(F.col("n") - F.col("toxic")) + left(F.col("toxic")), left(F.col("toxic"))
-    pairs = counted(F.array_distinct(word_pairs(plain_words(whole_text())))).where(seen > 0).select(
-        F.col("expression").alias("pair"), F.substring_index("expression", " ", -1).alias("expression"),
-        F.col("n").alias("pairs"), seen.alias("seen"), rude.alias("rude"),
-    )
-    pair_share = (F.col("rude") + PAIR_PRIOR * F.col("share")) / (F.col("seen") + PAIR_PRIOR)
-    found = looked_up(pairs, words, "expression").select(
-        F.col("pair").alias("expression"), F.col("pairs").alias("n"),
-        (log_odds(pair_share) - prior).alias("evidence"), F.col("evidence").alias("backoff"),
-    )
-    news = found.where(F.abs(F.col("evidence") - F.col("backoff")) >= NEWS).drop("backoff")
-    return words.drop("share"), saved(news, "pair-evidence")
-
-
-def measured(docs: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
+def measured(docs: DataFrame, model: DataFrame) -> DataFrame:
     """(key, evidence) for every distinct text of ``docs``; the evidence is a vector."""
-    words, pairs = models
-    read = docs.select(text_key(whole_text()).alias("key"), plain_words(whole_text()).alias("words"))
-    # Copies of a text add up under its key and are divided out again.
-    sums = []
-    for expressions, known in ((F.array_distinct("words"), words), (word_pairs(F.col("words")), pairs)):
-        found = read.select("key", expressions.alias("found"))
-        # The size is taken before the rows spread, not once a word.
-        found = found.select("key", "found", F.size("found").alias("size"))
-        sums.append(looked_up(found.select("key", "size", F.explode("found").alias("expression")), known, "expression"))
-    parts = [
-        part.groupBy("key").agg(
-            F.sum(F.col("evidence") / F.col("size")).alias("plain"),
-            F.sum((F.exp(POWER * F.col("evidence")) - 1) / F.col("size")).alias("strong"),
-        ).withColumn("copies", F.lit(0).cast("long"))
-        for part in sums
-    ]
-    nothing = F.lit(0.0)
-    copies = docs.groupBy(text_key(whole_text()).alias("key")).agg(
-        nothing.alias("plain"), nothing.alias("strong"), F.count("*").alias("copies"))
-    means = copies.unionByName(parts[0]).unionByName(parts[1]).groupBy("key").agg(
-        (F.sum("plain") / F.sum("copies")).alias("plain"),
-        F.log1p(F.greatest(F.sum("strong") / F.sum("copies"), F.lit(-0.999))).alias("strong"),
+    common, others, bits = common_and_others(model)
+    # A key that no expression has keeps the table from being empty.
+    keys = np.append(common["key"].to_numpy("i8"), np.iinfo("i8").max)
+    values = np.stack([np.append(common[c].to_numpy("f4"), np.float32(0)) for c in ("plain", "strong")])
+    read = docs.select(text_key(whole_text()).alias("key"), whole_text().cast("binary").alias("text"))
+    sums = read.mapInArrow(
+        partial(sum_batches, keys=keys, values=values, others=bits),
+        "key binary, words long, plain double, strong double, expression long",
+    )
+    if others is not None:
+        sums = saved(sums, "text-sums")
+        rest = sums.where("expression is not null").select("key", "words", "expression").join(
+            others.withColumnRenamed("key", "expression"), "expression")
+        sums = sums.where("expression is null").drop("expression").unionByName(rest.select(
+            "key", F.lit(0).cast("long").alias("words"),
+            (F.col("words") * F.col("plain")).alias("plain"), (F.col("words") * F.col("strong")).alias("strong")))
+    # Copies of a text add up under its key, their words too.
+    words = F.greatest(F.sum("words"), F.lit(1))
+    means = sums.groupBy("key").agg(
+        (F.sum("plain") / words).alias("plain"),
+        F.log1p(F.greatest(F.sum("strong") / words, F.lit(-0.999))).alias("strong"),
     )
     return VectorAssembler(inputCols=["plain", "strong"], outputCol="evidence").transform(means).select("key", "evidence")
 
@@ -131,7 +229,7 @@ def score_toxicity(
     Learns from the rows of ``labels`` (doc_id, toxic) where ``learned``, a condition on
     ``doc_id``, holds.  Four fifths of them, by hash, teach the counts, the rest the curve.
     An id with several labels is toxic if one says so; null labels don't count.  Null and
-    empty texts have no evidence for either side.  Without documents of both classes every
+    empty texts have no evidence for either side.  Without words of both classes every
     score is 0.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -141,8 +239,10 @@ def score_toxicity(
     classes = labelled.groupBy(counts.alias("part")).agg(F.count_distinct("toxic").alias("n"))
     if [row["n"] for row in classes.collect()] != [2, 2]:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
-    models = train_models(labelled.where(counts))
-    found = saved(measured(texts, models), "evidence")
+    model = train_models(labelled.where(counts))
+    if model is None:
+        return texts.select("doc_id", F.lit(0.0).alias("score"))
+    found = saved(measured(texts, model), "evidence")
     key = text_key(whole_text()).alias("key")
     checked = labelled.where(~counts).select(key, "toxic").join(found, "key")
     curve = LogisticRegression(featuresCol="evidence", labelCol="toxic", regParam=0.001).fit(checked)
