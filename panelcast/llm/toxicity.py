@@ -33,52 +33,63 @@ from panelcast.llm.columns import LOWER, NOT_ALPHANUMERIC, UPPER, join_small, sa
 
 #: Taken from each count.  At 1, what a class has met once is left to the shared counts.
 DISCOUNT = 1.0
-#: A pair that changes its second word's evidence by less than this is left to that word.
-NEWS = 0.5
+#: An expression is left out if its evidence times its count, as it were in classes of equal
+#: size, is less than this: such expressions are many and change no score that matters.
+NEWS = 25.0
 POWER = 2.0
 #: Most expressions that every worker gets; the others are found by a shuffle.
-COMMON = 1_000_000
+COMMON = 250_000
 #: Bits of the filter that tells which words are worth that shuffle.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
+#: Bytes of texts whose words a worker holds at once; a longer text is held alone.
+HELD_BYTES = 2_000_000
 
 PLAIN = bytes.maketrans((UPPER + NOT_ALPHANUMERIC).encode(), (LOWER + " " * len(NOT_ALPHANUMERIC)).encode())
-MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Sets the keys of pairs apart from those of words.
+PAIR = 0x1E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """The words of many texts in a row: the text, the word and the pair that it ends."""
+    """The words of many texts in a row: the text, the word and half the hash of the one before."""
 
     text: np.ndarray
     word: np.ndarray
-    pair: np.ndarray
+    before: np.ndarray
+
+
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``HELD_BYTES``."""
+    for batch in batches:
+        held = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype("i8")) // HELD_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(held)) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
 
 
 def hashed_words(texts: pa.Array) -> Words:
     """Runs of ASCII letters, digits and non-ASCII characters, in lower case."""
-    valid, offsets, data = texts.buffers()
-    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(PLAIN))
-    lists = pc.split_pattern(pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, plain], offset=texts.offset), b" ")
+    _, places, data = texts.buffers()
+    places = np.frombuffer(places, "i4")[texts.offset:texts.offset + len(texts) + 1]
+    plain = data[places[0]:places[-1]].to_pybytes().translate(PLAIN) if data else b""
+    buffers = [None, pa.py_buffer(places - places[0]), pa.py_buffer(plain)]
+    lists = pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(texts), buffers), b" ")
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     words = lists.flatten().dictionary_encode()
     ids, known = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False)
     real = np.array([len(word) > 0 for word in known], bool)[ids]
     text, word = text[real], pd.util.hash_array(known, categorize=False)[ids[real]]
-    before = np.roll(word, 1)
+    before = np.roll(word >> np.uint64(32), 1)
     before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
-    return Words(text, word.view("i8"), ((before + np.uint64(1)) * MIX ^ word).view("i8"))
+    return Words(text, word.view("i8"), before.view("i8"))
 
 
 def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts, and in how many toxic ones, each pair stands."""
-    for batch in batches:
-        text, word, pair = hashed_words(batch["text"])
+    for batch in small_parts(batches):
+        found = pd.DataFrame(hashed_words(batch["text"])._asdict()).drop_duplicates()
         toxic = batch["toxic"].to_numpy().astype("i8")
-        found = pd.DataFrame({"text": text, "pair": pair, "word": word}).drop_duplicates(["text", "pair"])
-        counts = found.assign(toxic=toxic[found["text"]]).groupby(["pair", "word"], sort=False)["toxic"].agg(["size", "sum"])
-        yield pa.record_batch({
-            "pair": counts.index.get_level_values("pair").to_numpy(), "word": counts.index.get_level_values("word").to_numpy(),
-            "n": counts["size"].to_numpy(), "toxic": counts["sum"].to_numpy(),
-        })
+        counts = found.assign(toxic=toxic[found["text"]]).groupby(["before", "word"], sort=False)["toxic"].agg(["size", "sum"])
+        yield pa.RecordBatch.from_pandas(counts.reset_index().set_axis(["before", "word", "n", "toxic"], axis=1), preserve_index=False)
 
 
 def expression_counts(labelled: DataFrame) -> DataFrame:
@@ -89,13 +100,13 @@ def expression_counts(labelled: DataFrame) -> DataFrame:
     ``ordinary_pairs``.  Pairs met once are left out.
     """
     texts = labelled.select(whole_text().cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    pairs = texts.mapInArrow(count_batches, "pair long, word long, n long, toxic long").groupBy("pair", "word").agg(
+    pairs = texts.mapInArrow(count_batches, "before long, word long, n long, toxic long").groupBy("before", "word").agg(
         F.sum("toxic").alias("toxic"), (F.sum("n") - F.sum("toxic")).alias("ordinary"))
     # Both orders come from one pass over the pairs.
-    both = pairs.selectExpr("""inline(array(
+    both = pairs.selectExpr(f"""inline(array(
         struct(word as key, cast(null as long) as word, cast(toxic > 0 as long) as toxic, cast(ordinary > 0 as long) as ordinary,
                1L as either, toxic as toxic_pairs, ordinary as ordinary_pairs),
-        struct(pair as key, word, toxic, ordinary, toxic + ordinary as either, 0L as toxic_pairs, 0L as ordinary_pairs)))""")
+        struct(word ^ {PAIR}L ^ shiftleft(before, 32) as key, word, toxic, ordinary, toxic + ordinary as either, 0L as toxic_pairs, 0L as ordinary_pairs)))""")
     sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary", "either", "toxic_pairs", "ordinary_pairs")]
     return both.where("word is null or either > 1").groupBy("key", "word").agg(*sums)
 
@@ -132,9 +143,13 @@ def train_models(labelled: DataFrame) -> DataFrame | None:
     in_pairs = {"toxic": sums["toxic_pairs"], "ordinary": sums["ordinary_pairs"]}
     of_pairs = evidence({**in_pairs, "either": sum(in_pairs.values())}, sums.asDict())
     strength = lambda value: F.exp(POWER * value)
-    # Words that each class met once at most have no evidence.
-    said = words.where("greatest(toxic, ordinary) > 1").select("key", F.col("either").alias("n"), of_words.alias("plain"))
-    news = pairs.select("key", "word", F.col("either").alias("n"), of_pairs.alias("plain")).where(F.abs("plain") >= NEWS)
+
+    def telling(counts: DataFrame, value: Column, totals: dict[str, float]) -> DataFrame:
+        balanced = sum(F.col(side) / totals[side] for side in in_pairs) * (totals["toxic"] + totals["ordinary"])
+        return counts.withColumns({"plain": value, "n": F.col("either")}).where(F.abs("plain") * balanced >= NEWS)
+
+    said = telling(words, of_words, sums.asDict()).select("key", "n", "plain")
+    news = telling(pairs, of_pairs, in_pairs).select("key", "word", "n", "plain")
     second = said.select(F.col("key").alias("word"), F.col("plain").alias("said"))
     corrected = news.join(second, "word", "left").withColumn("said", F.coalesce("said", F.lit(0.0)))
     return saved(said.withColumn("strong", strength(F.col("plain")) - 1).unionByName(corrected.select(
@@ -146,17 +161,17 @@ def sum_batches(
     batches: Iterator[pa.RecordBatch], keys: np.ndarray, values: np.ndarray, others: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Sums of each text over the expressions in ``keys``, then those that ``others`` may hold."""
-    for batch in batches:
+    for batch in small_parts(batches):
         found = hashed_words(batch["text"])
         size, sums = len(batch), np.zeros((2, len(batch)))
         rest = []
-        for expressions in (found.word, found.pair):
+        for expressions in (found.word, found.word ^ PAIR ^ (found.before << 32)):
             at = np.minimum(np.searchsorted(keys, expressions), len(keys) - 1)
             known = keys[at] == expressions
             for total, value in zip(sums, values):
                 total += np.bincount(found.text[known], value[at[known]], size)
             if len(others):
-                bit = expressions & (FILTER_BITS - 1)
+                bit = (expressions ^ expressions >> 32) & (FILTER_BITS - 1)
                 asked = ~known & (others[bit >> 3] >> (bit & 7) & 1 > 0)
                 rest.append(pd.DataFrame({"text": found.text[asked], "expression": expressions[asked]}))
         yield pa.record_batch({
@@ -186,7 +201,8 @@ def common_and_others(model: DataFrame) -> tuple[pd.DataFrame, DataFrame | None,
     if total <= COMMON:
         return common, None, np.zeros(0, "u1")
     others = model.where(size < least) if least is not None else model
-    slots = others.select(F.col("key").bitwiseAND(FILTER_BITS - 1).alias("bit")).groupBy(
+    # Both halves of a key count, as pairs share one half with their second word.
+    slots = others.select(F.expr(f"(key ^ shiftright(key, 32)) & {FILTER_BITS - 1}L").alias("bit")).groupBy(
         F.shiftright("bit", 6).alias("slot")
     ).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
     bits = np.zeros(FILTER_BITS // 64, "<i8")
@@ -232,23 +248,23 @@ def score_toxicity(
     empty texts have no evidence for either side.  Without words of both classes every
     score is 0.
     """
+    key = text_key(whole_text()).alias("key")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     truth = labels.where(learned & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = saved(join_small(texts, truth, ["doc_id"], "inner"), "labelled")
     counts = F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0
-    classes = labelled.groupBy(counts.alias("part")).agg(F.count_distinct("toxic").alias("n"))
-    if [row["n"] for row in classes.collect()] != [2, 2]:
-        return texts.select("doc_id", F.lit(0.0).alias("score"))
-    model = train_models(labelled.where(counts))
+    keyed = texts.select("doc_id", key)
+    checked = saved(join_small(keyed, truth.where(~counts), ["doc_id"], "inner").select("key", "toxic"), "checked")
+    nothing = texts.select("doc_id", F.lit(0.0).alias("score"))
+    if checked.select("toxic").distinct().count() < 2:
+        return nothing
+    model = train_models(join_small(texts, truth.where(counts), ["doc_id"], "inner"))
     if model is None:
-        return texts.select("doc_id", F.lit(0.0).alias("score"))
+        return nothing
     found = saved(measured(texts, model), "evidence")
-    key = text_key(whole_text()).alias("key")
-    checked = labelled.where(~counts).select(key, "toxic").join(found, "key")
-    curve = LogisticRegression(featuresCol="evidence", labelCol="toxic", regParam=0.001).fit(checked)
+    curve = LogisticRegression(featuresCol="evidence", labelCol="toxic", regParam=0.001).fit(checked.join(found, "key"))
     curve = curve.setProbabilityCol("chances").setRawPredictionCol("").setPredictionCol("")
     scores = curve.transform(found).select("key", vector_to_array("chances")[1].alias("score"))
-    return join_small(texts.select("doc_id", key), scores, ["key"], "inner").select("doc_id", "score")
+    return join_small(keyed, scores, ["key"], "inner").select("doc_id", "score")
 
 
 def toxicity_report(

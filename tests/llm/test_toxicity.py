@@ -33,7 +33,11 @@ def plain_evidence(counts):
         )
         return math.log(toxic / ordinary) - math.log(freed[0] / freed[1])
 
-    return {x: ratio(c) for x, c in counts.items()}
+    def news(c):
+        balanced = sum(c[side] / totals[side] for side in range(2)) * (totals[0] + totals[1])
+        return ratio(c) if abs(ratio(c)) * balanced >= toxicity.NEWS else 0.0
+
+    return {x: news(c) for x, c in counts.items()}
 
 
 def plain_sums(learned, texts):
@@ -47,8 +51,7 @@ def plain_sums(learned, texts):
     words = plain_evidence({w: tuple(side[w] for side in before) for w in before[2]})
     for text in texts:
         said = [words.get(w, 0.0) for _, w in pairs_of(text)]
-        news = [pairs.get(p, 0.0) for p in pairs_of(text)]
-        all_said = [s + (n if abs(n) >= toxicity.NEWS else 0) for s, n in zip(said, news)]
+        all_said = [s + pairs.get(p, 0.0) for s, p in zip(said, pairs_of(text))]
         size = max(len(said), 1)
         yield sum(all_said) / size, math.log1p(max(sum(math.exp(2 * e) - 1 for e in all_said) / size, -0.999))
 
@@ -57,6 +60,7 @@ def plain_sums(learned, texts):
 def test_evidence_equals_a_plain_version(spark, monkeypatch, common):
     # Made-up prose from few words, some of them more frequent in the rows marked toxic.
     monkeypatch.setattr(toxicity, "COMMON", common)
+    monkeypatch.setattr(toxicity, "HELD_BYTES", 1000)
     learned = []
     for i in range(80):
         words = [word[:2] for word in sentence(i, 40).split()]
