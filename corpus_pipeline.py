@@ -18,14 +18,24 @@ from panelcast.llm.secrets import find_secrets, redact
 from panelcast.session import new_output_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The texts, and all other columns in one, where no operation can overwrite them."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("__row"))
+
+
+def put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that were set aside, beside the text as it is now."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("__row")[c].alias(c) for c in columns])
+
+
 def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of the documents table, with n_chars as long as the changed text."""
-    return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
+    return put_back(docs, columns).withColumn("n_chars", F.char_length("text").cast("long")).select(columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents of good quality, without their failing lines."""
-    kept = judge_quality(docs).where("kept").withColumn("text", F.col("cleaned"))
+    kept = judge_quality(set_aside(docs)).where("kept").withColumn("text", F.col("cleaned"))
     return with_text(kept, docs.columns)
 
 
@@ -37,12 +47,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more lies in benchmark passages."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_contamination(docs, benchmark).where(~F.col("contaminated")).select(docs.columns)
+    clean = find_contamination(set_aside(docs), benchmark).where(~F.col("contaminated"))
+    return put_back(clean, docs.columns)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials and keys by a mark."""
-    return with_text(redact(find_secrets(docs)), docs.columns)
+    return with_text(redact(find_secrets(set_aside(docs))), docs.columns)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
