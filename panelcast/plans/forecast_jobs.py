@@ -13,15 +13,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import presets
+from panelcast.functions.bounds import constrain_columns
+from panelcast.models import linear, presets
 from panelcast.models.baselines import attach_entity_means
 from panelcast.models.boosting import BoostingPlan, forecast_boosted
 from panelcast.models.tabular import (
+    FEATURES,
     forecast_bagging,
     forecast_per_target,
     prepare_tabular,
     prepare_with_statistics,
     ridge_for,
+    tabular_frames,
 )
 from panelcast.operators import metrics
 from panelcast.operators.cleaning import clean_horizon, clean_observations, require_columns
@@ -160,9 +163,14 @@ def forecast_ridge_job(
 
 
 def forecast_lasso_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """L1-penalised linear model per target (alpha 0.1) on the six unscaled features."""
-    train, test = tabular_inputs(spark, data_dir)
-    return forecast_per_target(train, test, SPEC, lambda t: presets.lasso(0.1))
+    """L1-penalised linear model per target (alpha 0.1) on the six unscaled features.
+
+    The models need only sums of products, so one pass over the rows fits all of them.
+    """
+    train, test = tabular_frames(*clean_inputs(spark, data_dir), SPEC)
+    products = linear.fold_products(train.withColumn("fold", F.lit(0)), {t: FEATURES for t in T})
+    lines = {t: linear.lasso(products[t], 0.1).predict(FEATURES) for t in T}
+    return constrain_columns(test.withColumns(lines).select(SPEC.id_col, *T), SPEC)
 
 
 def forecast_per_target_job(spark: SparkSession, data_dir: str) -> DataFrame:

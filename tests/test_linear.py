@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from panelcast.models import presets
 from panelcast.models.tabular import fit_per_target, predict_per_target, prepare_tabular, ridge_for
-from panelcast.plans import inputs
+from panelcast.plans import forecast_jobs, inputs
 from panelcast.spec import WEATHER
 from tests.support import data_dir
 
@@ -74,3 +74,14 @@ def test_lasso_predictions_match_coordinate_descent(spark):
     b0, beta = _lasso_cd(x, y, 0.1)
     for r in got:
         assert r[target] == pytest.approx(b0 + np.array(r.x) @ beta, rel=1e-4, abs=1e-3)
+
+
+def test_lasso_forecast_takes_few_jobs(spark):
+    """The number of passes over the rows doesn't depend on how slowly the weights settle."""
+    def last_job() -> int:
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    before = last_job()
+    assert forecast_jobs.forecast_lasso_job(spark, data_dir("sf0.001")).count() > 0
+    assert last_job() - before < 60
