@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,17 @@ def test_sequence_forecast_falls_back_for_short_history(spark):
             assert got.Avg_Temperature == pytest.approx(want.Avg_Temperature)
             checked += 1
     assert checked > 0
+
+
+def test_models_of_the_joint_forecast_are_fitted_side_by_side(spark, monkeypatch):
+    met = threading.Barrier(2, timeout=60)
+
+    def fit(name, train, test):
+        met.wait()
+        return spark.createDataFrame([(1, *[float(len(name))] * 5)], ["ID", *forecast_jobs.T])
+
+    monkeypatch.setattr(forecast_jobs, "tabular_inputs", lambda *_: (None, None))
+    monkeypatch.setattr(forecast_jobs, "TABULAR_MODELS", ("forest", "boosted_deep"))
+    monkeypatch.setattr(forecast_jobs, "model_forecast", fit)
+    rows = forecast_jobs.forecast_all_models_job(spark, data_dir("sf0.001")).collect()
+    assert {(r.model, r.ID, r.Radiation) for r in rows} == {("forest", 1, 6.0), ("boosted_deep", 1, 12.0)}
